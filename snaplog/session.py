@@ -52,3 +52,17 @@ def materialize(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for tables a job writes and reads back.
+
+    It lies under the shared checkpoint folder the cluster names, so every
+    executor sees it; each call gets its own subfolder.
+    """
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if base is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
