@@ -228,3 +228,27 @@ def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     texts = feed.select("timestp").where(F.col("timestp").isNotNull()).distinct()
     ts = parse_observation_time("timestp")
     return texts.select("timestp", ts.alias("ts"), F.to_date(ts).alias("day"))
+
+
+def co_listed_videos(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` video pairs that appear together in the most current playlists.
+
+    A pair listed together by at least ``k`` playlists has both videos in at
+    least ``k`` playlists, so pairs are only formed among videos listed by at
+    least a threshold ``k``.  Once ``n`` pairs reach ``k`` the top ``n`` is
+    exact; otherwise ``k`` is halved, down to 1 (all pairs).
+    """
+    members = current_members(read_snapshots(spark, tables_dir))
+    reach = members.groupBy("video_id").agg(F.count(F.lit(1)).alias("_c"))
+    top = reach.agg(F.max("_c")).first()[0] or 0
+    threshold = max(1, top // 2)
+    order = [F.col("playlists").desc(), F.col("video_a").asc(), F.col("video_b").asc()]
+    while True:
+        frequent = members.join(reach.where(F.col("_c") >= threshold), "video_id").select("playlist_id", "video_id")
+        a = frequent.select("playlist_id", F.col("video_id").alias("video_a"))
+        b = frequent.select("playlist_id", F.col("video_id").alias("video_b"))
+        pairs = a.join(b, "playlist_id").where(F.col("video_a") < F.col("video_b")).groupBy("video_a", "video_b").agg(
+            F.count(F.lit(1)).alias("playlists")).where(F.col("playlists") >= threshold)
+        if threshold == 1 or pairs.limit(n).count() >= n:
+            return _ranked_top(pairs, n, order).select("rank", "video_a", "video_b", "playlists")
+        threshold = max(1, threshold // 2)
