@@ -1,7 +1,10 @@
 """Dense surrogate ids in the binary order of a natural key.
 
-A global ``row_number() OVER (ORDER BY key)`` runs in one partition.  Instead
-the distinct keys are range-partitioned and sorted (``orderBy``), each row
+The distinct keys are counted first.  Up to ``SINGLE_TASK_MAX_KEYS`` keys a
+global ``row_number() OVER (ORDER BY key)`` in one task is cheapest, and
+since the keys are distinct its result is deterministic without being
+materialised.  Above that bound the distinct keys are range-partitioned and
+sorted (``orderBy``), each row
 takes its position inside its partition from ``monotonically_increasing_id``
 (partition index in the upper 31 bits, position in the lower 33), and the
 rows of all earlier partitions are added as an offset.  The range boundaries
@@ -13,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +28,8 @@ _POSITION_BITS = 33
 # dimension row is a key string and a long, so this keeps broadcasts to tens
 # of megabytes; larger tables are joined by shuffle.
 BROADCAST_MAX_ROWS = 2_000_000
+# Distinct keys numbered in a single task before the distributed path is used.
+SINGLE_TASK_MAX_KEYS = 1_000_000
 
 
 @dataclass
@@ -49,6 +54,10 @@ def dense_ids(values: DataFrame, key: str, start: int = 1) -> KeyedIds:
     """
     spark = values.sparkSession
     keys = values.select(key).where(F.col(key).isNotNull()).distinct()
+    n = keys.count()
+    if n <= SINGLE_TASK_MAX_KEYS:
+        number = F.row_number().over(Window.orderBy(key)) + F.lit(start - 1)
+        return KeyedIds(keys.select(number.cast("long").alias("id"), key), key, n)
     ordered = materialize(keys.orderBy(key).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     # One count per partition: bounded by the partition count, not the data.
