@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from snaplog.functions.time import parse_observation_time
 from snaplog.plans import model
 from snaplog.schemas import SNAPSHOT_COLUMNS
+from snaplog.session import materialize
 from snaplog.sources.tables import read_snapshots
 
 
@@ -230,25 +231,54 @@ def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.select("timestp", ts.alias("ts"), F.to_date(ts).alias("day"))
 
 
+def _pairs_among(members: DataFrame, left: DataFrame) -> DataFrame:
+    """Co-listing counts of pairs ``a < b`` where ``a`` is restricted to ``left(video_id)``."""
+    a = members.join(left, "video_id").select("playlist_id", F.col("video_id").alias("video_a"))
+    b = members.select("playlist_id", F.col("video_id").alias("video_b"))
+    return a.join(b, "playlist_id").where(F.col("video_a") < F.col("video_b")).groupBy("video_a", "video_b").agg(
+        F.count(F.lit(1)).alias("playlists"))
+
+
 def co_listed_videos(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` video pairs that appear together in the most current playlists.
 
     A pair listed together by at least ``k`` playlists has both videos in at
     least ``k`` playlists, so pairs are only formed among videos listed by at
-    least a threshold ``k``.  Once ``n`` pairs reach ``k`` the top ``n`` is
-    exact; otherwise ``k`` is halved, down to 1 (all pairs).
+    least a threshold ``k``; once ``n`` pairs reach ``k`` the top ``n`` is
+    exact, otherwise ``k`` is halved.  If even ``k = 2`` leaves places open,
+    the rest are pairs listed together once, in (video_a, video_b) order:
+    they are found among the smallest ``video_a`` candidates, doubling that
+    set until it yields enough pairs -- never by forming all pairs.
     """
-    members = current_members(read_snapshots(spark, tables_dir))
-    reach = members.groupBy("video_id").agg(F.count(F.lit(1)).alias("_c"))
+    members = materialize(current_members(read_snapshots(spark, tables_dir)))
+    reach = materialize(members.groupBy("video_id").agg(F.count(F.lit(1)).alias("_c")))
     top = reach.agg(F.max("_c")).first()[0] or 0
-    threshold = max(1, top // 2)
     order = [F.col("playlists").desc(), F.col("video_a").asc(), F.col("video_b").asc()]
-    while True:
+    threshold = max(2, top // 2)
+    while top >= 2:
         frequent = members.join(reach.where(F.col("_c") >= threshold), "video_id").select("playlist_id", "video_id")
-        a = frequent.select("playlist_id", F.col("video_id").alias("video_a"))
-        b = frequent.select("playlist_id", F.col("video_id").alias("video_b"))
-        pairs = a.join(b, "playlist_id").where(F.col("video_a") < F.col("video_b")).groupBy("video_a", "video_b").agg(
-            F.count(F.lit(1)).alias("playlists")).where(F.col("playlists") >= threshold)
-        if threshold == 1 or pairs.limit(n).count() >= n:
+        pairs = _pairs_among(frequent, frequent.select("video_id").distinct()).where(F.col("playlists") >= threshold)
+        found = pairs.limit(n).count()
+        if found >= n:
             return _ranked_top(pairs, n, order).select("rank", "video_a", "video_b", "playlists")
-        threshold = max(1, threshold // 2)
+        if threshold == 2:
+            break
+        threshold = max(2, threshold // 2)
+    else:
+        pairs, found = None, 0
+    repeated = materialize(pairs) if pairs is not None else None
+    # Videos that can start a pair: listed in a playlist with another video.
+    sizes = members.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
+    starters = materialize(members.join(sizes, "playlist_id").select("video_id").distinct())
+    take = max(1, n)
+    once = None
+    while True:
+        left = starters.orderBy("video_id").limit(take)
+        once = _pairs_among(members, left).where(F.col("playlists") == 1)
+        enough = once.limit(n - found).count() >= n - found
+        if enough or left.count() < take:
+            break
+        take *= 2
+    best_once = once.orderBy("video_a", "video_b").limit(n - found)
+    out = best_once if repeated is None else repeated.unionByName(best_once)
+    return _ranked_top(out, n, order).select("rank", "video_a", "video_b", "playlists")
