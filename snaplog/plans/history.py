@@ -327,3 +327,38 @@ def read_tiers(spark: SparkSession, cold_dir: str, hot_dir: str) -> DataFrame:
     cold = spark.read.parquet(cold_dir).select(*cols).withColumn("tier", F.lit("cold"))
     hot = spark.read.parquet(hot_dir).select(*cols).withColumn("tier", F.lit("hot"))
     return cold.unionByName(hot)
+
+
+def media_item_state_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-21 00:00:00") -> DataFrame:
+    """Each video's titles, artist and thumbnail as they stood just before ``as_of``."""
+    feed = read_snapshots(spark, tables_dir)
+    log = model.build_log(feed, MEDIA_ITEM_METADATA_LOG).where(F.col("ingest_timestamp") < _ts(as_of))
+    state = latest_state(log, ["media_item_id"]).withColumnRenamed("ingest_timestamp", "since")
+    out = state.select("media_item_id", "primary_title", "secondary_title", "artist_id", "media_cover_url", "since")
+    return model.resolve(out, model.build_dimensions(feed, [MEDIA_ITEMS, model.REFERENCES["artist_id"]]))
+
+
+def stale_play_totals(spark: SparkSession, tables_dir: str, min_days: int = 7) -> DataFrame:
+    """Playlists still observed whose reported play total has not changed for ``min_days`` or more.
+
+    A total that stays put while the playlist keeps being crawled usually
+    means the source stopped updating it.
+    """
+    feed = read_snapshots(spark, tables_dir)
+    last_seen = model.usable_rows(feed).groupBy("playlist_id").agg(F.max(F.to_date("t")).alias("last_seen_day"))
+    current = latest_state(model.build_log(feed, PLAYLIST_PLAYS_LOG), ["playlist_id"])
+    out = current.join(last_seen, "playlist_id").select(
+        "playlist_id", "plays", F.col("ingest_timestamp").alias("since"), "last_seen_day",
+        F.datediff("last_seen_day", F.to_date("ingest_timestamp")).alias("stale_days"),
+    ).where(F.col("stale_days") >= min_days)
+    return model.resolve(out, _playlist_ids(feed))
+
+
+def play_total_decreases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Play-total log rows whose total is lower than the playlist's previous logged total."""
+    feed = read_snapshots(spark, tables_dir)
+    log = model.build_log(feed, PLAYLIST_PLAYS_LOG)
+    w = Window.partitionBy("playlist_id").orderBy("ingest_timestamp")
+    out = log.select("playlist_id", "ingest_timestamp", F.lag("plays").over(w).alias("previous_plays"), "plays").where(
+        F.col("plays") < F.col("previous_plays")).withColumn("decrease", F.col("previous_plays") - F.col("plays"))
+    return model.resolve(out, _playlist_ids(feed))
