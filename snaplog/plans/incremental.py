@@ -108,3 +108,33 @@ def upsert_dimensions(spark: SparkSession, tables_dir: str, store_dir: str | Non
     copy_store(spark, tables_dir, store_dir)
     ingest_batch_ids(spark, read_snapshots(spark, tables_dir), store_dir)
     return read_store(spark, store_dir)
+
+
+def source_playlist_ids(feed: DataFrame, stored: DataFrame, source: str) -> DataFrame:
+    """``(id, source, source_id)`` for every playlist key of a ``source`` feed.
+
+    Keys stored under the same source keep their ids; keys stored only under
+    another source count as new, so joins never confuse two sources' keys.
+    """
+    dim = STORED_DIMENSIONS[0]
+    top = stored.agg(F.max("id")).first()[0] or 0
+    new = dense_ids(new_keys(feed, stored, dim, source), "natural_key", start=top + 1)
+    fresh = new.df.select("id", F.lit(source).alias("source"), F.col("natural_key").alias("source_id"))
+    keys = feed.select(F.col(dim.feed_column).alias("source_id")).where(F.col("source_id").isNotNull()).distinct()
+    known = stored.where(F.col("source") == source).join(keys, "source_id").select("id", "source", "source_id")
+    return known.unionByName(fresh)
+
+
+def ingest_source_playlists(feed: DataFrame, stored: DataFrame, source: str) -> DataFrame:
+    """The play-total change log of a second source's feed, keyed by source-aware playlist ids.
+
+    Columns: ``playlist_id`` (surrogate id), ``source``, ``source_id``,
+    ``ingest_timestamp``, ``plays``.
+    """
+    from snaplog.plans import model
+    from snaplog.schemas import PLAYLIST_PLAYS_LOG
+
+    ids = source_playlist_ids(feed, stored, source)
+    log = model.build_log(feed, PLAYLIST_PLAYS_LOG).withColumnRenamed("playlist_id", "source_id")
+    return log.join(ids, "source_id").select(
+        F.col("id").alias("playlist_id"), "source", "source_id", "ingest_timestamp", "plays")
