@@ -29,7 +29,7 @@ from snaplog.schemas import (
     USERS,
     LOGS,
 )
-from snaplog.session import work_dir
+from snaplog.session import materialize, work_dir
 from snaplog.sources.tables import read_snapshots
 
 
@@ -264,42 +264,54 @@ def diff_day_against_state(spark: SparkSession, tables_dir: str, day: str = "202
     return model.resolve(out, _playlist_ids(feed))
 
 
-def append_day(log_dir: str, spark: SparkSession, rows: DataFrame, day: dt.date) -> None:
-    """Append one day's changed rows to a stored log partitioned by ``day``.
+def _write_partition(df: DataFrame, path: str, column: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
 
-    The day is diffed against the state of the days before it, and its
-    partition is replaced, so rerunning a day -- or restarting after a stop in
-    the middle of one -- leaves exactly one copy of its rows.
+
+def append_day(store_dir: str, spark: SparkSession, rows: DataFrame, day: dt.date) -> None:
+    """Append one day's changed rows to a stored play-total log.
+
+    The store holds the log partitioned by ``day`` and, per appended day, a
+    snapshot of each playlist's newest logged row (``state``, partitioned by
+    ``as_of``).  Day ``d`` is diffed against the newest snapshot before ``d``
+    -- not the whole log -- and both its log partition and its snapshot are
+    replaced, so rerunning a day, or restarting in the middle of one, leaves
+    exactly one copy of its rows.
     """
-    stored = spark.read.parquet(log_dir)
-    state = latest_state(stored.where(F.col("day") < F.lit(day)).drop("day"), ["playlist_id"])
+    state_dir, log_dir = f"{store_dir}/state", f"{store_dir}/log"
+    snapshots = spark.read.parquet(state_dir)
+    # One value per stored day.
+    earlier = [r[0] for r in snapshots.select("as_of").distinct().collect() if r[0] < day]
+    state = snapshots.where(F.col("as_of") == F.lit(max(earlier))).drop("as_of")
     batch = latest_per_period(rows.where(F.to_date("t") == F.lit(day)), ["playlist_id"], ["plays"]).select(
         "playlist_id", F.col("t").alias("ingest_timestamp"), "plays")
-    delta = diff_against_state(batch, state, ["playlist_id"], ["plays"])
-    (delta.withColumn("day", F.to_date("ingest_timestamp")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(log_dir))
+    delta = materialize(diff_against_state(batch, state, ["playlist_id"], ["plays"]))
+    _write_partition(delta.withColumn("day", F.to_date("ingest_timestamp")), log_dir, "day")
+    after = latest_state(state.unionByName(delta), ["playlist_id"])
+    _write_partition(materialize(after).withColumn("as_of", F.lit(day)), state_dir, "as_of")
 
 
 def append_days_to_log(spark: SparkSession, tables_dir: str, start: str = "2025-03-24",
                        log_dir: str | None = None) -> DataFrame:
     """Maintain the play-total log one day at a time; the result equals a full rebuild.
 
-    The log of the days before ``start`` is written first, partitioned by day.
-    Each later day of the feed is then appended in order with
+    The log of the days before ``start`` is written first with its state
+    snapshot; each later day of the feed is then appended in order with
     :func:`append_day`.  Returns the stored log read back, with surrogate ids.
     """
     feed = read_snapshots(spark, tables_dir)
     rows = model.usable_rows(feed)
     first = dt.date.fromisoformat(start)
-    log_dir = log_dir or work_dir(spark, "plays-log")
-    initial = change_log(rows.where(F.to_date("t") < F.lit(first)), ["playlist_id"], ["plays"])
-    (initial.withColumn("day", F.to_date("ingest_timestamp")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(log_dir))
+    store_dir = log_dir or work_dir(spark, "plays-log")
+    initial = materialize(change_log(rows.where(F.to_date("t") < F.lit(first)), ["playlist_id"], ["plays"]))
+    _write_partition(initial.withColumn("day", F.to_date("ingest_timestamp")), f"{store_dir}/log", "day")
+    _write_partition(latest_state(initial, ["playlist_id"]).withColumn("as_of", F.lit(first - dt.timedelta(days=1))),
+                     f"{store_dir}/state", "as_of")
     # One value per calendar day: bounded by the length of the feed's period.
     days = sorted(r[0] for r in rows.where(F.to_date("t") >= F.lit(first)).select(F.to_date("t")).distinct().collect())
     for day in days:
-        append_day(log_dir, spark, rows, day)
-    stored = spark.read.parquet(log_dir).select("playlist_id", "ingest_timestamp", "plays")
+        append_day(store_dir, spark, rows, day)
+    stored = spark.read.parquet(f"{store_dir}/log").select("playlist_id", "ingest_timestamp", "plays")
     return model.resolve(stored, _playlist_ids(feed))
 
 
