@@ -1,0 +1,40 @@
+"""Equi-joins of large, skewed row sets against lookup tables.
+
+A lookup with a bounded row count is broadcast.  A larger one is joined by
+shuffle, and there a single key holding a large share of the rows (one
+playlist can carry a third of the feed) would land on one task.  Such hot
+keys are found with a partial count, and their rows are joined separately
+against just their lookup rows, broadcast -- at most ``1 / HOT_SHARE`` keys,
+so that side is bounded.  All other rows take the shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when it holds at least this share of the rows.
+HOT_SHARE = 0.01
+
+
+def hot_keys(df: DataFrame, column: str, share: float = HOT_SHARE) -> list:
+    """Non-NULL values of ``column`` carrying at least ``share`` of the rows (at most 1/share values)."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.count()
+    if total == 0:
+        return []
+    return [r[0] for r in counts.where(F.col("_n") >= F.lit(share * total)).select(column).collect()]
+
+
+def split_hot_join(df: DataFrame, column: str, lookup: DataFrame, lookup_key: str, how: str,
+                   share: float = HOT_SHARE) -> DataFrame:
+    """``df.join(lookup, df[column] == lookup[lookup_key], how)`` with hot keys joined by broadcast."""
+    hot = hot_keys(df, column, share)
+    if not hot:
+        return df.join(lookup, df[column] == lookup[lookup_key], how)
+    is_hot = F.col(column).isin(hot)
+    hot_lookup = F.broadcast(lookup.where(F.col(lookup_key).isin(hot)))
+    hot_rows = df.where(is_hot)
+    cold_rows = df.where(~is_hot | F.col(column).isNull())
+    return hot_rows.join(hot_lookup, hot_rows[column] == hot_lookup[lookup_key], how).unionByName(
+        cold_rows.join(lookup, cold_rows[column] == lookup[lookup_key], how))

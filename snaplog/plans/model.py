@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from snaplog.functions.time import check_granularity, parse_observation_time
 from snaplog.operators.changelog import change_log
+from snaplog.operators import ids as id_ops
 from snaplog.operators.ids import KeyedIds, dense_ids
+from snaplog.operators.joins import split_hot_join
 from snaplog.schemas import (
     CONFORMED_NAMES,
     DIMENSIONS,
@@ -76,8 +78,8 @@ def resolve(df: DataFrame, ids: Mapping[str, KeyedIds]) -> DataFrame:
 
     Required references (playlist, media item) inner-join; optional ones
     (user, artist) left-join so that a NULL key gives a NULL id.  Each lookup
-    is broadcast when its row count is bounded, else shuffled (adaptive
-    execution splits skewed partitions).
+    is broadcast when its row count is bounded; otherwise it is joined by
+    shuffle with hot keys split off (:func:`snaplog.operators.joins.split_hot_join`).
     """
     order = df.columns
     for column, keyed in ids.items():
@@ -85,7 +87,11 @@ def resolve(df: DataFrame, ids: Mapping[str, KeyedIds]) -> DataFrame:
             continue
         how = "inner" if column in REQUIRED_REFERENCES else "left"
         lookup = keyed.lookup(f"_key_{column}", f"_id_{column}")
-        df = df.join(lookup, df[column] == lookup[f"_key_{column}"], how).drop(column, f"_key_{column}")
+        if keyed.rows <= id_ops.BROADCAST_MAX_ROWS:
+            joined = df.join(lookup, df[column] == lookup[f"_key_{column}"], how)
+        else:
+            joined = split_hot_join(df, column, lookup, f"_key_{column}", how)
+        df = joined.drop(column, f"_key_{column}")
         df = df.withColumnRenamed(f"_id_{column}", column)
     return df.select(*order)
 
