@@ -46,15 +46,16 @@ class KeyedIds:
         return F.broadcast(small) if self.rows <= BROADCAST_MAX_ROWS else small
 
 
-def dense_ids(values: DataFrame, key: str, start: int = 1) -> KeyedIds:
+def dense_ids(values: DataFrame, key: str, start: int = 1, distinct_count: int | None = None) -> KeyedIds:
     """Number the distinct non-null values of ``key`` densely from ``start``.
 
     Order is ascending binary (code point) order of the key, so ids are
-    reproducible from the data alone.
+    reproducible from the data alone.  ``distinct_count``, when the caller
+    already knows it, saves a counting job.
     """
     spark = values.sparkSession
     keys = values.select(key).where(F.col(key).isNotNull()).distinct()
-    n = keys.count()
+    n = keys.count() if distinct_count is None else distinct_count
     if n <= SINGLE_TASK_MAX_KEYS:
         number = F.row_number().over(Window.orderBy(key)) + F.lit(start - 1)
         return KeyedIds(keys.select(number.cast("long").alias("id"), key), key, n)

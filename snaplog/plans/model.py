@@ -69,8 +69,16 @@ def dimension_table(ids: KeyedIds, spec: DimensionSpec) -> DataFrame:
 
 
 def build_dimensions(feed: DataFrame, specs=DIMENSIONS) -> dict[str, KeyedIds]:
-    """Ids per conformed reference column (``playlist_id``, ``user_id``, ...)."""
-    return {spec.conformed: dimension_ids(feed, spec) for spec in specs}
+    """Ids per conformed reference column (``playlist_id``, ``user_id``, ...).
+
+    The distinct keys of all requested dimensions are counted in one pass.
+    """
+    specs = list(specs)
+    if len(specs) < 2:
+        return {spec.conformed: dimension_ids(feed, spec) for spec in specs}
+    counts = feed.agg(*[F.countDistinct(spec.feed_column) for spec in specs]).first()
+    return {spec.conformed: dense_ids(feed.select(spec.feed_column), spec.feed_column, distinct_count=int(n))
+            for spec, n in zip(specs, counts)}
 
 
 def resolve(df: DataFrame, ids: Mapping[str, KeyedIds]) -> DataFrame:
