@@ -19,32 +19,34 @@ from snaplog.operators import ids as id_ops
 from snaplog.operators.ids import KeyedIds, dense_ids
 from snaplog.operators.joins import split_hot_join
 from snaplog.schemas import (
-    CONFORMED_NAMES,
-    DIMENSIONS,
-    ENRICHED_COLUMNS,
-    LOGS,
-    OUTPUT_SCHEMAS,
+    PLAYLIST_FEED,
     REFERENCES,
     DimensionSpec,
+    FeedModel,
     LogSpec,
 )
 
-REQUIRED_REFERENCES = ("playlist_id", "media_item_id")
+REQUIRED_REFERENCES = PLAYLIST_FEED.required
 
 
-def conform(feed: DataFrame) -> DataFrame:
+def conform(feed: DataFrame, fm: FeedModel = PLAYLIST_FEED) -> DataFrame:
     """Source-neutral column names, natural keys kept, plus ``t`` (parsed time)."""
     return feed.select(
-        *[F.col(src).alias(dst) for src, dst in CONFORMED_NAMES.items()],
-        parse_observation_time("timestp").alias("t"),
+        *[F.col(src).alias(dst) for src, dst in fm.conformed_names.items()],
+        parse_observation_time(fm.feed_column("timestp")).alias("t"),
     )
 
 
-def usable_rows(feed: DataFrame) -> DataFrame:
-    """Conformed rows that can enter a change log: both required keys and a time."""
-    return conform(feed).where(
-        F.col("playlist_id").isNotNull() & F.col("media_item_id").isNotNull() & F.col("t").isNotNull()
-    )
+def _all_present(columns) -> F.Column:
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def usable_rows(feed: DataFrame, fm: FeedModel = PLAYLIST_FEED) -> DataFrame:
+    """Conformed rows that can enter a change log: the required keys and a time."""
+    return conform(feed, fm).where(_all_present(fm.required) & F.col("t").isNotNull())
 
 
 def usable_feed_rows(feed: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def dimension_table(ids: KeyedIds, spec: DimensionSpec) -> DataFrame:
     return ids.df.select(*cols)
 
 
-def build_dimensions(feed: DataFrame, specs=DIMENSIONS) -> dict[str, KeyedIds]:
+def build_dimensions(feed: DataFrame, specs=PLAYLIST_FEED.dimensions) -> dict[str, KeyedIds]:
     """Ids per conformed reference column (``playlist_id``, ``user_id``, ...).
 
     The distinct keys of all requested dimensions are counted in one pass.
@@ -81,7 +83,7 @@ def build_dimensions(feed: DataFrame, specs=DIMENSIONS) -> dict[str, KeyedIds]:
             for spec, n in zip(specs, counts)}
 
 
-def resolve(df: DataFrame, ids: Mapping[str, KeyedIds]) -> DataFrame:
+def resolve(df: DataFrame, ids: Mapping[str, KeyedIds], required=REQUIRED_REFERENCES) -> DataFrame:
     """Swap natural keys for surrogate ids, column by column, keeping column order.
 
     Required references (playlist, media item) inner-join; optional ones
@@ -93,7 +95,7 @@ def resolve(df: DataFrame, ids: Mapping[str, KeyedIds]) -> DataFrame:
     for column, keyed in ids.items():
         if column not in order:
             continue
-        how = "inner" if column in REQUIRED_REFERENCES else "left"
+        how = "inner" if column in required else "left"
         lookup = keyed.lookup(f"_key_{column}", f"_id_{column}")
         if keyed.rows <= id_ops.BROADCAST_MAX_ROWS:
             joined = df.join(lookup, df[column] == lookup[f"_key_{column}"], how)
@@ -109,38 +111,39 @@ def build_log(
     spec: LogSpec,
     ids: Mapping[str, KeyedIds] | None = None,
     granularity: str = "day",
+    fm: FeedModel = PLAYLIST_FEED,
 ) -> DataFrame:
     """One change log of the feed, with surrogate ids when ``ids`` is given."""
     check_granularity(granularity)
-    log = change_log(usable_rows(feed), spec.keys, spec.tracked, "t", granularity)
+    log = change_log(usable_rows(feed, fm), spec.keys, spec.tracked, "t", granularity)
     if ids is None:
         return log
-    return cast_to_schema(resolve(log, ids), spec.table)
+    return cast_to_schema(resolve(log, ids, fm.required), spec.table, fm)
 
 
-def cast_to_schema(df: DataFrame, table: str) -> DataFrame:
+def cast_to_schema(df: DataFrame, table: str, fm: FeedModel = PLAYLIST_FEED) -> DataFrame:
     """Select and cast to a table's declared output schema, by column name."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in OUTPUT_SCHEMAS[table].fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fm.output_schemas[table].fields])
 
 
-def enrich(feed: DataFrame, ids: Mapping[str, KeyedIds]) -> DataFrame:
-    """Feed rows with both required keys, keys swapped for ids, neutral names.
+def enrich(feed: DataFrame, ids: Mapping[str, KeyedIds], fm: FeedModel = PLAYLIST_FEED) -> DataFrame:
+    """Feed rows with the required keys, keys swapped for ids, neutral names.
 
     ``timestp`` becomes the parsed time (NULL when the text is not a time).
     Repeated rows stay repeated.
     """
-    rows = conform(feed).where(F.col("playlist_id").isNotNull() & F.col("media_item_id").isNotNull())
+    rows = conform(feed, fm).where(_all_present(fm.required))
     rows = rows.withColumn("timestp", F.col("t")).drop("t")
-    return resolve(rows, ids).select(*ENRICHED_COLUMNS)
+    return resolve(rows, ids, fm.required).select(*fm.conformed_names.values())
 
 
-def normalize(feed: DataFrame, granularity: str = "day") -> dict[str, DataFrame]:
-    """The eight tables of a feed: four dimensions and four change logs."""
+def normalize(feed: DataFrame, granularity: str = "day", fm: FeedModel = PLAYLIST_FEED) -> dict[str, DataFrame]:
+    """The tables of a feed: its dimensions and change logs (eight for playlists)."""
     check_granularity(granularity)
-    ids = build_dimensions(feed)
-    tables = {spec.table: dimension_table(ids[spec.conformed], spec) for spec in DIMENSIONS}
-    for spec in LOGS:
-        tables[spec.table] = build_log(feed, spec, ids, granularity)
+    ids = build_dimensions(feed, fm.dimensions)
+    tables = {spec.table: dimension_table(ids[spec.conformed], spec) for spec in fm.dimensions}
+    for spec in fm.logs:
+        tables[spec.table] = build_log(feed, spec, ids, granularity, fm)
     return tables
 
 

@@ -159,3 +159,84 @@ FOREIGN_KEYS = (
     ("media_item_metadata_log", "media_item_id", "media_items"),
     ("media_item_metadata_log", "artist_id", "artists"),
 )
+
+
+@dataclass(frozen=True)
+class FeedModel:
+    """How one kind of snapshot feed maps onto identity dimensions and change logs.
+
+    The operators are generic; a model names the feed's columns, the
+    dimensions its keys populate, the logs it keeps and the references a row
+    must carry to enter a log.
+    """
+
+    entity: str
+    conformed_names: dict[str, str]       # feed column -> source-neutral name
+    dimensions: tuple[DimensionSpec, ...]
+    logs: tuple[LogSpec, ...]
+    required: tuple[str, ...]             # conformed references that must be non-null
+    output_schemas: dict[str, T.StructType]
+
+    @property
+    def references(self) -> dict[str, DimensionSpec]:
+        return {d.conformed: d for d in self.dimensions}
+
+    @property
+    def table_order(self) -> tuple[str, ...]:
+        return tuple(self.output_schemas)
+
+    def feed_column(self, conformed: str) -> str:
+        return next(src for src, dst in self.conformed_names.items() if dst == conformed)
+
+
+PLAYLIST_FEED = FeedModel("playlist", CONFORMED_NAMES, DIMENSIONS, LOGS, ("playlist_id", "media_item_id"),
+                          OUTPUT_SCHEMAS)
+
+# Album snapshots: one row per album, track and crawl, shaped like the playlist feed.
+ALBUM_FEED_FIELDS = (
+    ("album_id", T.StringType()),
+    ("album_name", T.StringType()),
+    ("artwork_url", T.StringType()),
+    ("channel_id", T.StringType()),
+    ("views", T.LongType()),
+    ("num_tracks", T.IntegerType()),
+    ("timestp", T.StringType()),
+    ("video_id", T.StringType()),
+    ("title", T.StringType()),
+    ("artist_name", T.StringType()),
+    ("image_url", T.StringType()),
+    ("track_title", T.StringType()),
+    ("position", T.IntegerType()),
+)
+ALBUM_CONFORMED_NAMES = {
+    "album_id": "album_id", "album_name": "album_name", "artwork_url": "cover_url", "channel_id": "user_id",
+    "views": "plays", "num_tracks": "num_media_items", "timestp": "timestp", "video_id": "media_item_id",
+    "title": "primary_title", "artist_name": "artist_id", "image_url": "media_cover_url",
+    "track_title": "secondary_title", "position": "position",
+}
+ALBUMS = DimensionSpec("albums", "album_id", "source_id", SOURCE_YOUTUBE, "album_id")
+ALBUM_LOGS = (
+    LogSpec("album_metadata_log", ("album_id",), ("album_name", "cover_url", "user_id", "num_media_items"),
+            "album_metadata_log"),
+    LogSpec("album_plays_log", ("album_id",), ("plays",), "album_plays_log"),
+    LogSpec("album_positions_log", ("album_id", "media_item_id"), ("position",), "album_positions_log"),
+    MEDIA_ITEM_METADATA_LOG,
+)
+
+
+def _renamed(schema: T.StructType, names: dict[str, str]) -> T.StructType:
+    return T.StructType([T.StructField(names.get(f.name, f.name), f.dataType, True) for f in schema.fields])
+
+
+_TO_ALBUM = {"playlist_id": "album_id", "playlist_name": "album_name"}
+ALBUM_FEED = FeedModel(
+    "album", ALBUM_CONFORMED_NAMES, (ALBUMS, USERS, MEDIA_ITEMS, ARTISTS), ALBUM_LOGS, ("album_id", "media_item_id"),
+    {
+        "albums": OUTPUT_SCHEMAS["playlists"], "users": OUTPUT_SCHEMAS["users"],
+        "media_items": OUTPUT_SCHEMAS["media_items"], "artists": OUTPUT_SCHEMAS["artists"],
+        "album_metadata_log": _renamed(OUTPUT_SCHEMAS["playlist_metadata_log"], _TO_ALBUM),
+        "album_plays_log": _renamed(OUTPUT_SCHEMAS["playlist_plays_log"], _TO_ALBUM),
+        "album_positions_log": _renamed(OUTPUT_SCHEMAS["playlist_positions_log"], _TO_ALBUM),
+        "media_item_metadata_log": OUTPUT_SCHEMAS["media_item_metadata_log"],
+    },
+)
