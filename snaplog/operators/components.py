@@ -1,10 +1,12 @@
-"""Connected components of an edge list, by iterated min-label propagation.
-
-Every node starts with its own label; each round a node takes the least label
-among itself and its neighbours, until no label changes.  Rounds are bounded
-by the graph diameter, and each round is two joins and an aggregate over the
-edges.  Labels are materialised each round, which keeps
-every round's plan short.
+"""Connected components of an edge list, by min-label propagation with pointer jumping.
+
+Every node starts with its own label.  Each round a node takes the least
+label among itself and its neighbours, then the label of that label (pointer
+jumping), which shortens chains of labels geometrically; rounds end when no
+label changes.  Labels only ever point to nodes of the same component, and
+at the fixed point every node carries its component's least node.  Each
+round is a few joins and one aggregate over the edges; labels are
+materialised each round, which keeps every round's plan short.
 """
 
 from __future__ import annotations
@@ -30,8 +32,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, label_col: str = "l
         offered = both.join(labels.select(F.col("node").alias("src"), F.col(label_col).alias("_offer")), "src").select(
             F.col("dst").alias("node"), "_offer")
         best = offered.groupBy("node").agg(F.min("_offer").alias("_offer"))
-        updated = materialize(labels.join(best, "node", "left").select(
-            "node", F.least(F.col(label_col), F.coalesce("_offer", F.col(label_col))).alias(label_col)))
+        spread = labels.join(best, "node", "left").select(
+            "node", F.least(F.col(label_col), F.coalesce("_offer", F.col(label_col))).alias(label_col))
+        hop = spread.select(F.col("node").alias("_via"), F.col(label_col).alias("_hop"))
+        updated = materialize(spread.join(hop, spread[label_col] == hop["_via"], "left").select(
+            "node", F.least(F.col(label_col), F.coalesce("_hop", F.col(label_col))).alias(label_col)))
         changed = updated.join(labels.withColumnRenamed(label_col, "_old"), "node").where(
             F.col(label_col) != F.col("_old")).limit(1).count()
         labels = updated
