@@ -374,3 +374,21 @@ def play_total_decreases(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = log.select("playlist_id", "ingest_timestamp", F.lag("plays").over(w).alias("previous_plays"), "plays").where(
         F.col("plays") < F.col("previous_plays")).withColumn("decrease", F.col("previous_plays") - F.col("plays"))
     return model.resolve(out, _playlist_ids(feed))
+
+
+def metadata_log_by_granularity(spark: SparkSession, tables_dir: str,
+                                granularities: tuple[str, ...] = ("hour", "week", "month")) -> DataFrame:
+    """The playlist metadata change log at other calendar granularities (weeks start Monday).
+
+    Coarser periods keep fewer rows: only the last state of each week or
+    month is compared with the previous one.
+    """
+    feed = read_snapshots(spark, tables_dir)
+    rows = model.usable_rows(feed)
+    spec = PLAYLIST_METADATA_LOG
+    parts = [change_log(rows, list(spec.keys), list(spec.tracked), "t", g).select(F.lit(g).alias("granularity"), "*")
+             for g in granularities]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return model.resolve(out, model.build_dimensions(feed, [PLAYLISTS, USERS]))
