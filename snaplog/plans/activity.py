@@ -68,15 +68,19 @@ def top_songs_by_artist(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
 
 
 def membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per playlist and seen day after its first: videos added, removed, and set size.
+    """Per playlist and seen day after its first: videos added, removed, and set size."""
+    rows = model.usable_feed_rows(read_snapshots(spark, tables_dir)).withColumn("day", F.to_date("t"))
+    return membership_changes_of(rows.select("playlist_id", "day", "video_id"))
+
+
+def membership_changes_of(presence: DataFrame) -> DataFrame:
+    """Membership changes from ``(playlist_id, day, video_id)`` presence rows (repeats allowed).
 
     Each day's set is compared with the previous *seen* day's: the previous
     set is shifted onto the next seen day and full-outer-joined with the
     current set on (playlist, day, video).
     """
-    feed = read_snapshots(spark, tables_dir)
-    rows = model.usable_feed_rows(feed).withColumn("day", F.to_date("t"))
-    sets = rows.select("playlist_id", "day", "video_id").distinct()
+    sets = presence.select("playlist_id", "day", "video_id").distinct()
     days = sets.select("playlist_id", "day").distinct()
     w = Window.partitionBy("playlist_id").orderBy("day")
     nxt = days.select("playlist_id", F.col("day").alias("_prev_day"), F.lead("day").over(w).alias("day")).where(
