@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaplog.functions.time import monday_of, parse_observation_time, period_key
+from snaplog.functions.time import monday_of, parse_observation_time
 from snaplog.operators.changelog import (
     change_log,
     diff_against_state,
@@ -242,10 +242,6 @@ def late_row_corrections(spark: SparkSession, tables_dir: str, lateness_hours: i
     return model.resolve(out, _playlist_ids(feed))
 
 
-def day_period(ts: str = "t") -> F.Column:
-    return period_key(F.col(ts), "day")
-
-
 def diff_day_against_state(spark: SparkSession, tables_dir: str, day: str = "2025-03-31") -> DataFrame:
     """The rows one new day adds to a stored play-total log.
 
