@@ -42,3 +42,10 @@ def test_bad_granularity_writes_nothing(spark, odd, scratch):
     with pytest.raises(ValueError):
         publish.ingest(spark, read_snapshots(spark, odd), f"{scratch}/files", f"{scratch}/wh", "x", "fortnight")
     assert not os.path.exists(f"{scratch}/files") and not os.path.exists(f"{scratch}/wh")
+
+
+def test_empty_feed_loads_eight_empty_tables(spark, scratch):
+    from tests.feeds import feed
+    counts = {r.table_name: r.row_count for r in
+              publish.ingest(spark, feed(spark, []), f"{scratch}/files", f"{scratch}/wh", "empty").collect()}
+    assert counts == {"input": 0, **{name: 0 for name in TABLE_ORDER}}
