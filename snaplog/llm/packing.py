@@ -60,16 +60,15 @@ class WordTokenizer:
             return [part[i > 0 :] for i, part in enumerate(np.split(ids, breaks))]
         return [np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32) for w in words]
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def _learn(self, at: np.ndarray, hashes: np.ndarray, words: list[str]) -> None:
+        """Add words by ascending hash; ``at`` is where each belongs among the known ones."""
         new = [x for i in range(0, len(words), WORDS_PER_CALL) for x in self._encode(words[i : i + WORDS_PER_CALL])]
         counts = np.array([len(x) for x in new], np.int64)
         starts = len(self.ids) + np.cumsum(counts) - counts
         self.ids = np.concatenate([self.ids, *new])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known)
-        self.known = known[order]
-        self.at = np.concatenate([self.at, starts])[order]
-        self.count = np.concatenate([self.count, counts])[order]
+        self.known = np.insert(self.known, at, hashes)
+        self.at = np.insert(self.at, at, starts)
+        self.count = np.insert(self.count, at, counts)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all rows, one after another, and the n + 1 offsets of the rows."""
@@ -83,10 +82,10 @@ class WordTokenizer:
             if missing.any():
                 if len(self.known) > REMEMBERED_WORDS:
                     self._forget()
-                    missing[:] = True
+                    at[:], missing[:] = 0, True
                 data = block.data.tobytes()
                 spans = zip(block.starts[first[missing]], block.ends[first[missing]])
-                self._learn(hashes[missing], [data[a:b].decode("utf-8") for a, b in spans])
+                self._learn(at[missing], hashes[missing], [data[a:b].decode("utf-8") for a, b in spans])
                 at = np.searchsorted(self.known, hashes)
             counts, starts = self.count[at][word], self.at[at][word]
             ends = np.concatenate([[0], np.cumsum(counts)])
