@@ -13,6 +13,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,56 +26,69 @@ END_ID = 2
 
 #: Words whose ids a worker remembers, and words given to the tokenizer in one call.
 REMEMBERED_WORDS = 2_000_000
-WORDS_PER_CALL = 1000
+WORDS_PER_CALL = 500
 
 PIECES = "array<struct<start: bigint, doc_tokens: bigint, ids: binary>>"
 
 
 class WordTokenizer:
-    """Token ids of words, for tokenizers that drop white space.
+    """Token ids of words, for tokenizers that drop white space and part words from punctuation.
 
-    Such a tokenizer gives a text the ids of its words one after another, so each distinct word is
-    encoded once and remembered by its 64-bit hash.
+    Such a tokenizer gives a text the ids of its words and marks one after another, so each distinct
+    one is encoded once and remembered by its 64-bit hash.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.separator, self.separator_id = next(
-            (token.content, i) for i, token in sorted(self.tokenizer.get_added_tokens_decoder().items())
-        )
+        self.special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.separator, self.separator_id = next(iter(self.special.items()))
+        self.fold_case = self._ids("A") == self._ids("a")
         self._forget()
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.at = np.zeros(0, np.int64)
         self.count = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _encode(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word; words are told apart by a special token between them."""
-        joined = self.tokenizer.encode(self.separator.join(words), add_special_tokens=False)
-        ids = np.array(joined.ids, np.uint32)
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some words, and how many each has; a special token between words tells them apart."""
+        ids = np.array(self._ids(self.separator.join(words)), np.uint32)
         breaks = np.flatnonzero(ids == self.separator_id)
         if len(breaks) == len(words) - 1:
-            return [part[i > 0 :] for i, part in enumerate(np.split(ids, breaks))]
-        return [np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32) for w in words]
+            return np.delete(ids, breaks), np.diff(breaks, prepend=-1, append=len(ids)) - 1
+        each = [self._ids(word) for word in words]
+        return np.array([i for own in each for i in own], np.uint32), np.array([len(own) for own in each])
 
     def _learn(self, at: np.ndarray, hashes: np.ndarray, words: list[str]) -> None:
         """Add words by ascending hash; ``at`` is where each belongs among the known ones."""
-        new = [x for i in range(0, len(words), WORDS_PER_CALL) for x in self._encode(words[i : i + WORDS_PER_CALL])]
-        counts = np.array([len(x) for x in new], np.int64)
+        ids, counts = zip(*(self._encode(words[i : i + WORDS_PER_CALL]) for i in range(0, len(words), WORDS_PER_CALL)))
+        counts = np.concatenate(counts)
         starts = len(self.ids) + np.cumsum(counts) - counts
-        self.ids = np.concatenate([self.ids, *new])
+        self.ids = np.concatenate([self.ids, *ids])
         self.known = np.insert(self.known, at, hashes)
         self.at = np.insert(self.at, at, starts)
         self.count = np.insert(self.count, at, counts)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all rows, one after another, and the n + 1 offsets of the rows."""
+        marked = [i for token in self.special for i in np.flatnonzero(pc.match_substring(column, token).fill_null(False))]
+        if not marked:
+            return self._encode_words(column)
+        texts = column.to_pylist()
+        whole = {i: np.array(self._ids(texts[i]), np.uint32) for i in marked}
+        ids, rows = self._encode_words(pa.array([None if i in whole else t for i, t in enumerate(texts)], pa.large_string()))
+        own = [whole.get(i, ids[rows[i] : rows[i + 1]]) for i in range(len(texts))]
+        return np.concatenate(own), np.cumsum([0, *map(len, own)])
+
+    def _encode_words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, row_counts = [], []
-        for block in word_blocks(column):
-            hashes, first, word = np.unique(block.hashes(fold_case=False), return_index=True, return_inverse=True)
+        for block in word_blocks(column, split_marks=True):
+            hashes, first, word = np.unique(block.hashes(self.fold_case), return_index=True, return_inverse=True)
             at = np.searchsorted(self.known, hashes)
             missing = np.ones(len(hashes), bool)
             inside = at < len(self.known)
@@ -119,8 +133,8 @@ def pack_documents(
     end id), ``sequence_id`` (unique) and ``offset`` (always 0).  A null or empty text is one piece
     that holds the end id.  Repeated rows and null ids are packed like any other row.  Other columns
     are left out.  ``max_length`` is a power of two.  ``tokenizer_file`` holds a tokenizer that drops
-    white space and has a special token; by default word_bpe_49k.json in TOKENIZER_DIR.  All workers
-    must be able to read it.
+    white space, parts words from punctuation and has a special token, and that all workers can read;
+    by default word_bpe_49k.json in TOKENIZER_DIR.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")

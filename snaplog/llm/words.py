@@ -25,6 +25,10 @@ _FOLDED_VALUE[ord("A") : ord("Z") + 1] = _BYTE_VALUE[ord("a") : ord("z") + 1]
 _WORD_FACTORS = _rng.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_IS_LETTER = np.zeros(256, bool)
+_IS_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+_IS_MARK = np.zeros(256, bool)
+_IS_MARK[[b for b in range(0x21, 0x7F) if not chr(b).isalnum() and b != ord("'")]] = True
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -84,8 +88,12 @@ class WordBlock:
         return mix((sums[self.ends] - sums[self.starts]) * _power_table(1, n + 1)[self.starts])
 
 
-def word_blocks(column: pa.Array) -> Iterator[WordBlock]:
-    """The words of a text column, in blocks of about BLOCK_BYTES."""
+def word_blocks(column: pa.Array, split_marks: bool = False) -> Iterator[WordBlock]:
+    """The words of a text column, in blocks of about BLOCK_BYTES.
+
+    ``split_marks`` also begins a word where an ASCII punctuation mark, other than an apostrophe,
+    follows an ASCII letter.
+    """
     flat, at = text_bytes(column)
     first = 0
     while first < len(at) - 1:
@@ -96,11 +104,14 @@ def word_blocks(column: pa.Array) -> Iterator[WordBlock]:
         inside = ~_IS_SPACE[data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
+        splits = _IS_LETTER[data[:-1]] & _IS_MARK[data[1:]] if split_marks else False
+        begins[1:] |= splits
         row_starts = rows[:-1][rows[:-1] < len(data)]
         begins[row_starts] = inside[row_starts]
         starts = np.flatnonzero(begins)
         finishes = inside.copy()
         finishes[:-1] &= ~inside[1:]
+        finishes[:-1] |= splits
         row_ends = rows[1:][rows[1:] > 0] - 1
         finishes[row_ends] = inside[row_ends]
         ends = np.flatnonzero(finishes) + 1
