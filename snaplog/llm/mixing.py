@@ -180,6 +180,31 @@ def first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
+def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """The mix itself: ``docs`` with each row as often as it is taken, one output shard to a partition.
+
+    Shards are in random order inside.  A document is cut after the words it is taken for.  ``options``
+    are those of ``mixed_appearances``.  Rows without words are never taken.
+    """
+    taken = materialize(mixed_appearances(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options).where("taken > 0"))
+    draws = taken.select(
+        F.col("doc_id").alias("_id"), F.col("content").alias("_content"), F.when(F.col("taken") < F.col("size"), F.col("taken")).alias("_words"),
+        F.col("shard").alias("_shard"), F.col("shard_order").alias("_order"),
+    )
+    repeated = taken.select("doc_id", "content", "doc_row").distinct().groupBy("doc_id", "content").count().where("count > 1")
+    rows = docs if repeated.isEmpty() else docs.dropDuplicates([id_col, text_col, source_col])
+    same = rows[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(rows[text_col]) == F.col("_content"))
+    cut = F.col("_words").isNotNull()
+    shards = (taken.agg(F.max("shard")).first()[0] or 0) + 1
+    return (
+        rows.join(draws, same)
+        .repartitionById(shards, F.col("_shard").cast("int"))
+        .sortWithinPartitions("_order")
+        .withColumn(text_col, F.coalesce(first_words(F.when(cut, F.col(text_col)), F.coalesce("_words", F.lit(1))), F.col(text_col)))
+        .drop("_id", "_content", "_words", "_shard", "_order")
+    )
+
+
 def documents_in_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix takes, with its source's size and target."""
     appearances = mixed_appearances(read_table(spark, tables_dir, "documents"))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaplog.llm.shared_hashes import PACKED, deal_hashes, keep_shared, unpack
 from snaplog.llm.words import mix, shingle_sets
 from snaplog.operators.components import connected_components
 from snaplog.session import materialize
@@ -29,16 +30,9 @@ from snaplog.sources.tables import read_table
 #: Two sets are similar when 7 times the shared shingles reach 3 times the sum of the sizes: Jaccard 3/4.
 SHARED, SIZES = 7, 3
 
-#: Bytes of a hash kept beside its bucket.
-LOW_BYTES = 5
-LOW_BITS = np.uint64(8 * LOW_BYTES)
-MAX_FREQUENCY = 255
-
 #: Parts of the hash range in which the suffix filter counts shingles.
 SUFFIX_PARTS = 64
 
-PACKED = "part int, bucket int, sets binary, sizes binary, counts binary, low binary, frequency binary"
-PACKED_NAMES = [c.split()[0] for c in PACKED.split(", ")]
 SETS = "set_id bigint, size bigint, shingles binary, frequency binary"
 
 
@@ -60,40 +54,6 @@ def shingle_set(text: str):
     return sets(F.col(text))
 
 
-def _pack(part: np.ndarray, bucket: int | None, owner: np.ndarray, ids: np.ndarray, sizes: np.ndarray, low: np.ndarray, frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Shingles dealt out by ``part``: per part its sets, how many shingles each has there, and these.
-
-    ``owner`` tells each shingle's set and ascends within a part.
-    """
-    order = np.argsort(part, kind="stable")
-    part, owner, low = part[order], owner[order], low[order]
-    frequency = frequency[order] if len(frequency) else frequency
-    rows = []
-    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else []
-    for a, b in zip(edges[:-1], edges[1:]):
-        own, first, counts = np.unique(owner[a:b], return_index=True, return_counts=True)
-        raw = np.ascontiguousarray(low[a:b]).view(np.uint8).reshape(-1, 8)[:, :LOW_BYTES].tobytes()
-        rows.append((int(part[a]), int(part[a]) if bucket is None else bucket, ids[own].tobytes(), sizes[own].astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), raw, frequency[a:b].tobytes()))
-    if rows:
-        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], PACKED_NAMES)
-
-
-def _unpack(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """Of packed rows: ids and sizes of their sets, each shingle's set, bucket, low bits and frequency."""
-
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
-
-    counts = joined("counts", np.int32)
-    raw = np.zeros((int(counts.sum()), 8), np.uint8)
-    raw[:, :LOW_BYTES] = joined("low", np.uint8).reshape(-1, LOW_BYTES)
-    in_row = [len(x) // LOW_BYTES for x in table["low"].to_pylist()]
-    bucket = np.repeat(table["bucket"].to_numpy().astype(np.uint64), in_row)
-    owner = np.repeat(np.arange(len(counts)), counts)
-    return joined("sets", np.int64), joined("sizes", np.int32), owner, bucket, raw.view(np.uint64).ravel(), joined("frequency", np.uint8)
-
-
 def repeated_shingle_sets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The distinct shingle sets that can have a partner, with their shingles that other sets share.
 
@@ -109,33 +69,16 @@ def repeated_shingle_sets(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 first = np.zeros(len(ids), bool)
                 first[np.unique(ids, return_index=True)[1]] = True
                 owner = np.repeat(np.arange(len(ids)), sizes)
-                hashes, owner = hashes[first[owner]], owner[first[owner]]
-                bucket = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int16 if parts < 1 << 15 else np.int32)
-                yield from _pack(bucket, None, owner, ids, sizes, hashes & ((np.uint64(1) << LOW_BITS) - np.uint64(1)), np.zeros(0, np.uint8))
-
-    def keep_shared(table: pa.Table) -> pa.Table:
-        ids, sizes, owner, bucket, low, _ = _unpack(table)
-        first = np.zeros(len(ids), bool)
-        first[np.unique(ids, return_index=True)[1]] = True
-        owner, low = owner[first[owner]], low[first[owner]]
-        order = np.argsort(low)
-        _, count = np.unique(low[order], return_counts=True)
-        frequency = np.zeros(len(low), np.uint8)
-        frequency[order] = np.repeat(np.minimum(count, MAX_FREQUENCY), count)
-        shared = frequency > 1
-        owner, low, frequency = owner[shared], low[shared], frequency[shared]
-        part = (ids[owner].view(np.uint64) % np.uint64(parts)).astype(np.int32)
-        packed = _pack(part, int(table["bucket"][0].as_py()), owner, ids, sizes, low, frequency)
-        return pa.Table.from_batches(packed, table.schema)
+                use = first[owner]
+                yield from deal_hashes(parts, ids, sizes, owner[use], hashes[use])
 
     def gather(table: pa.Table) -> pa.Table:
-        ids, sizes, owner, bucket, low, frequency = _unpack(table)
+        ids, sizes, owner, hashes, frequency = unpack(table)
         sets, first, number = np.unique(ids, return_index=True, return_inverse=True)
         owner, sizes = number[owner], sizes[first].astype(np.int64)
         enough = 4 * np.bincount(owner, minlength=len(sets)) >= 3 * sizes
         use = enough[owner]
-        owner, frequency = owner[use], frequency[use]
-        hashes = bucket[use] << LOW_BITS | low[use]
+        owner, frequency, hashes = owner[use], frequency[use], hashes[use]
         order = np.lexsort((hashes, owner))
         owner, hashes, frequency = owner[order], hashes[order], frequency[order]
         kept = np.flatnonzero(enough)
@@ -150,8 +93,7 @@ def repeated_shingle_sets(docs: DataFrame, text_col: str = "text") -> DataFrame:
         )
 
     dealt = docs.select(F.col(text_col).alias("text")).mapInArrow(deal, PACKED)
-    shared = dealt.groupBy("part").applyInArrow(keep_shared, PACKED)
-    return shared.groupBy("part").applyInArrow(gather, SETS)
+    return keep_shared(dealt, parts).groupBy("part").applyInArrow(gather, SETS)
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,9 +114,9 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _possible(a: str, b: str):
     """Length and positional filter for two sets that share a shingle."""
-    rest = f"1 + least({a}.size - {a}.position, {b}.size - {b}.position) - 1"
+    rest = f"least({a}.size - {a}.position, {b}.size - {b}.position)"
     needed = f"{SIZES} * ({a}.size + {b}.size)"
-    return F.expr(f"{SHARED} * least({a}.size, {b}.size) >= {needed} and {SHARED} * ({rest}) >= {needed}")
+    return F.expr(f"{SHARED} * least({a}.size, {b}.size) >= {needed} and {SHARED} * {rest} >= {needed}")
 
 
 def _suffix_counts(hashes: np.ndarray) -> np.ndarray:
@@ -230,6 +172,16 @@ def similar_set_groups(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return groups if more.isEmpty() else connected_components(nodes, links.union(more))
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Of each document ``doc_id``, ``content`` (a hash of the text), ``size`` and the ``group`` of its shingle set."""
+    keys = materialize(
+        docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("content"), shingle_set(text_col).alias("found"))
+        .select("doc_id", "content", "found.*")
+    )
+    groups = similar_set_groups(docs, text_col)
+    return keys.join(groups, keys["set_id"] == groups["node"], "left").withColumn("group", F.coalesce("label", "set_id"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of near copies that each document belongs to.
 
@@ -239,9 +191,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     reached by links of similarity 0.75 or more.  Null, empty and blank texts have no shingles and are
     alone.  Repeated rows link with each other; null ids count only where a group has no other.
     """
-    keys = materialize(docs.select(F.col(id_col).alias("doc_id"), shingle_set(text_col).alias("found")).select("doc_id", "found.*"))
-    groups = similar_set_groups(docs, text_col)
-    grouped = keys.join(groups, keys["set_id"] == groups["node"], "left").withColumn("group", F.coalesce("label", "set_id"))
+    grouped = _grouped(docs, id_col, text_col)
     least = grouped.where("size > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "group", "left").select(
         "doc_id",
@@ -250,6 +200,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near copies: that of the least id.
+
+    All documents without words stay.  Of rows that share the least id, one stays.
+    """
+    grouped = materialize(_grouped(docs, id_col, text_col))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "content")).alias("first")
+    one = grouped.where("size > 0").groupBy("group").agg(first).select("first.doc_id", "first.content")
+    rows = grouped.where("size > 0").groupBy("doc_id", "content").agg(F.count("*").alias("rows"))
+    one = one.join(rows, one["doc_id"].eqNullSafe(rows["doc_id"]) & (one["content"] == rows["content"])).select(one["doc_id"], one["content"], "rows")
+    wordless = grouped.where("size = 0").select("doc_id", "content", F.lit(1).alias("rows")).distinct()
+    stay = materialize(one.union(wordless).select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"), "rows"))
+
+    def kept(which: str) -> DataFrame:
+        same = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_content"))
+        return docs.join(stay.where(which), same, "left_semi")
+
+    if stay.where("rows > 1").isEmpty():
+        return kept("rows = 1")
+    return kept("rows = 1").union(kept("rows > 1").dropDuplicates([id_col, text_col]))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))

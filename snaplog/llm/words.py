@@ -88,19 +88,32 @@ class WordBlock:
         return mix((sums[self.ends] - sums[self.starts]) * _power_table(1, n + 1)[self.starts])
 
 
+def byte_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, last row, bytes, row offsets) of a text column, in blocks of about BLOCK_BYTES."""
+    flat, at = text_bytes(column)
+    first = 0
+    while first < len(at) - 1:
+        last = max(first + 1, int(np.searchsorted(at, at[first] + BLOCK_BYTES, "right")) - 1)
+        last = min(last, len(at) - 1)
+        yield first, last, flat[at[first] : at[last]], at[first : last + 1] - at[first]
+        first = last
+
+
+def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of the ``width`` bytes from each position on."""
+    n = len(data)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * _power_table(0, n)[:n], out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * _power_table(1, n + 1)[: n + 1 - width])
+
+
 def word_blocks(column: pa.Array, split_marks: bool = False) -> Iterator[WordBlock]:
     """The words of a text column, in blocks of about BLOCK_BYTES.
 
     ``split_marks`` also begins a word where an ASCII punctuation mark, other than an apostrophe,
     follows an ASCII letter.
     """
-    flat, at = text_bytes(column)
-    first = 0
-    while first < len(at) - 1:
-        last = max(first + 1, int(np.searchsorted(at, at[first] + BLOCK_BYTES, "right")) - 1)
-        last = min(last, len(at) - 1)
-        data = flat[at[first] : at[last]]
-        rows = at[first : last + 1] - at[first]
+    for first, last, data, rows in byte_blocks(column):
         inside = ~_IS_SPACE[data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
@@ -116,7 +129,6 @@ def word_blocks(column: pa.Array, split_marks: bool = False) -> Iterator[WordBlo
         finishes[row_ends] = inside[row_ends]
         ends = np.flatnonzero(finishes) + 1
         yield WordBlock(first, last, data, starts, ends, np.searchsorted(starts, rows))
-        first = last
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
