@@ -34,6 +34,9 @@ AROUND = SPREAD + LENGTH
 
 SHALLOW = 64
 
+#: Groups of suffixes that are sorted one after another in one task.
+GROUPS_PER_TASK = 8
+
 SUFFIXES = "part int, docs binary, ids binary, starts binary, low binary, high binary, texts binary"
 SPANS = "part int, docs binary, starts binary, ends binary"
 
@@ -233,7 +236,7 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
                 inside = (near >= rows[row][:, None]) & (near < rows[row + 1][:, None])
                 around = np.where(inside, data[np.clip(near, 0, len(data) - 1)], 0).astype(np.uint8) if len(data) else np.zeros((0, AROUND), np.uint8)
                 columns = [docs[first + row], doc_ids[first + row], anchor - rows[row], (anchor - end).astype(np.uint8), (anchor - start).astype(np.uint8), around]
-                yield from _dealt(bucket_of(hashes, parts), columns, SUFFIXES)
+                yield from _dealt(bucket_of(hashes, GROUPS_PER_TASK * parts), columns, SUFFIXES)
 
     def spans(table: pa.Table) -> pa.Table:
         docs, ids, anchors = (_joined(table, name, np.int64) for name in ("docs", "ids", "starts"))
