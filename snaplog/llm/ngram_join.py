@@ -8,8 +8,8 @@ shared position, and on the overlap of the rest by parts of the hash range, befo
 are compared, once per pair.
 
 Equal sets are one set throughout.  Pairs within a large group of near copies aren't listed: sets are
-first compared with one member of each group that shares a shingle, and later only where they are not
-yet connected.
+first compared with one of those that share a shingle, and only what this leaves unconnected is compared
+with the rest of its surroundings, by counting shared shingles.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ from snaplog.sources.tables import read_table
 #: Two sets are similar when 7 times the shared shingles reach 3 times the sum of the sizes: Jaccard 3/4.
 SHARED, SIZES = 7, 3
 
+#: Sets of a family of groups that are compared with as many others in one task, about.
+BLOCK_SETS = 5000
+
 #: Parts of the hash range in which the suffix filter counts shingles.
 SUFFIX_PARTS = 64
 
@@ -159,19 +162,63 @@ def similar_set_groups(docs: DataFrame, text_col: str = "text") -> DataFrame:
     nodes = sets.select(F.col("set_id").alias("node"))
     groups = connected_components(nodes, links)
 
-    # What is left are pairs across groups: each set outside a shingle's main group, with all others there.
+    # Sets of different groups that share a shingle still may be similar.
     labelled = prefixes.join(groups, prefixes["set_id"] == groups["node"]).drop("node")
-    open_ = labelled.groupBy("shingle").agg(F.mode("label").alias("main"), F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
-    open_ = materialize(labelled.join(open_.select("shingle", "main"), "shingle"))
-    across = (
-        open_.where("label != main").alias("x").join(open_.alias("y"), "shingle")
-        .where("x.label != y.label").where(_possible("x", "y"))
-        .select(F.least("x.set_id", "y.set_id").alias("src"), F.greatest("x.set_id", "y.set_id").alias("dst")).distinct()
-    )
-    more = materialize(_similar(across.join(near_hub, ["src", "dst"], "left_anti"), sets))
+    mixed = labelled.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    mixed = materialize(labelled.join(mixed.select("shingle", "least"), "shingle").select("set_id", "label", "least").distinct())
+    if mixed.isEmpty():
+        return groups
+    more = materialize(_links_across(mixed, sets))
     return groups if more.isEmpty() else connected_components(nodes, links.union(more))
 
 
+def _links_across(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """(src, dst): enough links between groups to connect all that are connected.
+
+    ``mixed`` has the sets that share a shingle with another group: ``set_id``, ``label`` and the
+    ``least`` label there.  Groups that shingles connect make a family.  All sets of a family outside its
+    largest group are compared with the family's sets, in blocks of bounded size.
+    """
+    edges = mixed.select(F.col("label").alias("src"), F.col("least").alias("dst"))
+    families = connected_components(edges.select(F.col("src").alias("node")), edges, "family")
+    members = mixed.select("set_id", "label").distinct().join(families, F.col("label") == F.col("node")).drop("node")
+    sizes = members.groupBy("family", "label").count().groupBy("family").agg(
+        F.max_by("label", F.struct("count", "label")).alias("main"), F.sum("count").alias("others"), F.max("count").alias("in_main")
+    )
+    blocks = sizes.select(
+        "family", "main", F.ceil(F.col("others") / BLOCK_SETS).alias("blocks"), F.ceil((F.col("others") - F.col("in_main")) / BLOCK_SETS).alias("outer_blocks")
+    )
+    placed = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks")).withColumn("outer", F.pmod(F.xxhash64("set_id"), "outer_blocks"))
+    zero = F.lit(0).cast("bigint")
+    compared = placed.withColumn("outer", F.explode(F.sequence(zero, F.col("outer_blocks") - 1))).withColumn("asks", F.lit(False))
+    asking = placed.where("label != main").withColumn("block", F.explode(F.sequence(zero, F.col("blocks") - 1))).withColumn("asks", F.lit(True))
+    rows = compared.unionByName(asking).join(sets, "set_id").select("family", "block", "outer", "asks", "set_id", "label", "size", "shingles")
+    return rows.groupBy("family", "block", "outer").applyInArrow(_compare_block, "src bigint, dst bigint")
+
+
+def _compare_block(table: pa.Table) -> pa.Table:
+    """For each asking set and other group one link, if there is any, from the counts of shared shingles."""
+    asks = table["asks"].to_numpy()
+    ids, labels, sizes = (table[name].to_numpy() for name in ("set_id", "label", "size"))
+    shingles = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+    others = np.flatnonzero(~asks)
+    held = np.concatenate([np.zeros(0, np.uint64), *(shingles[i] for i in others)])
+    holder = np.repeat(np.arange(len(others)), [len(shingles[i]) for i in others])
+    order = np.argsort(held, kind="stable")
+    held, holder = held[order], holder[order]
+    found = ([], [])
+    for i in np.flatnonzero(asks):
+        first, last = np.searchsorted(held, shingles[i]), np.searchsorted(held, shingles[i], "right")
+        counts = last - first
+        at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        both = np.bincount(holder[at], minlength=len(others))
+        linked = others[(SHARED * both >= SIZES * (sizes[i] + sizes[others])) & (labels[others] != labels[i])]
+        linked = linked[np.unique(labels[linked], return_index=True)[1]]
+        found[0].extend([ids[i]] * len(linked))
+        found[1].extend(ids[linked])
+    return pa.table({name: pa.array(x, pa.int64()) for name, x in zip(("src", "dst"), found)})
+
+
 def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Of each document ``doc_id``, ``content`` (a hash of the text), ``size`` and the ``group`` of its shingle set."""
     keys = materialize(
