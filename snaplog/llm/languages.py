@@ -29,7 +29,7 @@ MAX_WORD = 24
 MAX_PIECE = 12
 
 #: Labelled documents per language that a model is learned from, about; the sample is drawn by a hash of the id.
-SAMPLE_DOCS = 1000
+SAMPLE_DOCS = 500
 ROUNDS = 4
 
 #: Counts added to every piece, and the probability of a letter outside the vocabulary.
@@ -138,7 +138,9 @@ def learn(words: list[str], counts: np.ndarray, languages: list[str], pieces: li
     lattice = Lattice(pieces)
     floor = np.full((1, len(languages)), UNKNOWN)
     probabilities = np.concatenate([np.full((len(pieces), len(languages)), 1 / len(pieces)), floor])
-    blocks = [slice(i, i + 20_000) for i in range(0, len(words), 20_000)]
+    if not words:
+        return LanguageModel([], pieces, np.zeros((len(pieces) + 1, 0)))
+    blocks = [slice(i, i + 10_000) for i in range(0, len(words), 10_000)]
     for _ in range(ROUNDS):
         expected = np.full((len(pieces) + 1, len(languages)), SMOOTHING)
         for block in blocks:
@@ -181,11 +183,12 @@ def learn_languages(
         return LanguageModel([], pieces, np.zeros((len(pieces) + 1, 0)))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_docs / n))])
     drawn = (F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(1 << 30)) < share[F.col("lang")]
-    counts = rows.where(drawn).select("lang", F.explode(_words("text")).alias("word")).groupBy("lang", "word").count().toPandas()
-    if counts.empty:
-        return LanguageModel([], pieces, np.zeros((len(pieces) + 1, 0)))
-    table = counts.pivot_table(index="word", columns="lang", values="count", fill_value=0, aggfunc="sum")
-    return learn(list(table.index), table.to_numpy(float), list(table.columns), pieces)
+    counts = rows.where(drawn).select("lang", F.explode(_words("text")).alias("word")).groupBy("word", "lang").count().toArrow()
+    word, lang = (counts[name].combine_chunks().dictionary_encode() for name in ("word", "lang"))
+    table = np.zeros((len(word.dictionary), len(lang.dictionary)))
+    table[word.indices.to_numpy(), lang.indices.to_numpy()] = counts["count"].to_numpy()
+    order = np.argsort(lang.dictionary.to_pylist())
+    return learn(word.dictionary.to_pylist(), table[:, order], [lang.dictionary[int(i)].as_py() for i in order], pieces)
 
 
 def identify(text: str, model: LanguageModel):
