@@ -152,13 +152,14 @@ def learn_quality(
     known = labels.where(F.col(label_col).isNotNull()).groupBy(id_col).agg(F.avg(label_col).alias("label"))
     share = min(1.0, sample_docs / max(1, known.count()))
     known = known.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < F.lit(share * (1 << 30)))
-    rows = docs.select(id_col, text_col).join(known, id_col).select("label", _flat_features(text_col).alias("features")).toPandas()
-    rows = rows[rows.features.map(len) > 0]
-    if rows.empty:
+    rows = docs.select(id_col, text_col).join(known, id_col).select("label", _flat_features(text_col).alias("features"))
+    rows = rows.where(F.size("features") > 0).toArrow()
+    if not len(rows):
         return None
-    x = np.concatenate(rows.features.to_list()).reshape(-1, FEATURES).astype(np.float64)
-    counts = rows.features.map(len).to_numpy() // FEATURES
-    return fit(x, np.cumsum(counts) - counts, rows.label.to_numpy(float))
+    features = rows["features"].combine_chunks()
+    x = features.flatten().to_numpy().reshape(-1, FEATURES).astype(np.float64)
+    counts = features.value_lengths().to_numpy() // FEATURES
+    return fit(x, np.cumsum(counts) - counts, rows["label"].to_numpy())
 
 
 def quality_score(text: str, model: PassageAttention | None):
