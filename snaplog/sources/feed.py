@@ -4,13 +4,15 @@ A JSON array document cannot be split across tasks, so a feed is best
 delivered as many files or as JSON lines; both are accepted (in JSON-lines
 mode a line holding an array yields one row per element).  Fields are read
 as text, so one mistyped value cannot null out a whole record, then cast to
-the declared types; values that do not cast become NULL.  Malformed JSON
-fails the read instead of silently producing empty rows.
+the declared types.  Whole numbers may be written as ``5.0`` or as text.
+Values that have no such reading become NULL and are listed by
+``unreadable_values``.  Malformed JSON fails the read instead of silently
+producing empty rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,14 +21,31 @@ from snaplog.schemas import FEED_SCHEMA
 TEXT_SCHEMA = T.StructType([T.StructField(f.name, T.StringType(), True) for f in FEED_SCHEMA.fields])
 
 
-def read_feed_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Typed feed rows from JSON files under ``path``; a missing path raises ``ValueError``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+def _typed(field: T.StructField) -> Column:
+    """A text value in the field's type; a fraction of zeros does not count."""
+    if isinstance(field.dataType, T.StringType):
+        return F.col(field.name)
+    return F.regexp_replace(field.name, r"\.0+$", "").try_cast(field.dataType)
+
+
+def _read_text(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
         raise ValueError(f"feed path {path} does not exist")
-    raw = spark.read.schema(TEXT_SCHEMA).options(mode="FAILFAST", multiLine=multiline).json(path)
-    return raw.select(*[
-        (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)).alias(f.name)
-        for f in FEED_SCHEMA.fields])
+    return spark.read.schema(TEXT_SCHEMA).options(mode="FAILFAST", multiLine=multiline).json(path)
+
+
+def read_feed_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Typed feed rows from JSON files under ``path``; a missing path raises ``ValueError``."""
+    return _read_text(spark, path, multiline).select(*[_typed(f).alias(f.name) for f in FEED_SCHEMA.fields])
+
+
+def unreadable_values(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """The values that ``read_feed_json`` turns into NULL: ``field``, ``value`` and the number of ``records``."""
+    lost = [
+        F.when(_typed(f).isNull(), F.struct(F.lit(f.name).alias("field"), F.col(f.name).alias("value")))
+        for f in FEED_SCHEMA.fields if not isinstance(f.dataType, T.StringType)
+    ]
+    values = _read_text(spark, path, multiline).select(F.explode(F.array(*lost)).alias("lost")).select("lost.*")
+    return values.where("value is not null").groupBy("field", "value").agg(F.count("*").alias("records"))

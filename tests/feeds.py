@@ -1,4 +1,4 @@
-"""Small hand-made feeds for edge-case tests (all values made up for the tests)."""
+"""Small hand-made feeds for edge-case tests; all values are made up."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ import datetime as dt
 
 from snaplog.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 
-DEFAULTS = dict(playlist_id="p1", playlist_name="pn1", artwork_url="au1", channel_id="c1", views=1, num_videos=1,
-                timestp=None, video_id="v1", title="t1", artist_name="an1", image_url="i1", track_title="tt1",
-                position=1, received_at=dt.datetime(2030, 1, 1))
+DEFAULTS = dict(playlist_id="PL-quiet", playlist_name="Quiet hours", artwork_url="cover-moon", channel_id="UC-harbour",
+                views=300, num_videos=25, timestp=None, video_id="vid-tide", title="Low tide", artist_name="Marla Quist",
+                image_url="still-tide", track_title="Low tide (demo)", position=4, received_at=dt.datetime(2030, 1, 1))
 
 
 def feed(spark, rows):

@@ -5,7 +5,7 @@ import pytest
 from snaplog.plans.model import normalize
 from tests.feeds import feed
 
-D1, D2, D3, D4 = "2022-05-19", "2022-05-20", "2022-05-21", "2022-05-22"
+D1, D2, D3, D4 = "2031-09-14", "2031-09-15", "2031-09-16", "2031-09-17"
 
 
 def plays(spark, rows):
@@ -13,27 +13,28 @@ def plays(spark, rows):
     return [(str(r.ingest_timestamp), r.plays) for r in log.orderBy("ingest_timestamp").collect()]
 
 
-def test_metadata_scenario(spark):
-    rows = [
-        dict(timestp="2022-05-19T12:00:00", playlist_name="pn1", artwork_url="au1", channel_id="c1", num_videos=1),
-        dict(timestp="2022-05-20T12:00:00", playlist_name="pn1_v2", artwork_url="au1", channel_id="c1", num_videos=1),
-        dict(timestp="2022-05-21T12:00:00", playlist_name="pn1_v2", artwork_url="au1_v2", channel_id="c1", num_videos=1),
-        dict(timestp="2022-05-22T12:00:00", playlist_name="pn1_v2", artwork_url="au1_v2", channel_id="c1", num_videos=2),
-        dict(timestp="2022-05-23T12:00:00", playlist_name="pn1_v2", artwork_url="au1_v2", channel_id="c1_v2", num_videos=2),
-        dict(timestp="2022-05-23T12:00:01", playlist_name="pn1_v2", artwork_url="au1_v2", channel_id="c1_v3", num_videos=2),
+def test_playlist_metadata_over_a_week(spark):
+    # A playlist is renamed, rests a day, grows and loses its cover at once, then changes hands twice in a day.
+    crawls = [
+        ("2031-03-03 07:15:00", "Harbour songs", "cover-boat", "UC-ines", 30),
+        ("2031-03-04 07:15:00", "Harbour songs 2031", "cover-boat", "UC-ines", 30),
+        ("2031-03-05 07:15:00", "Harbour songs 2031", "cover-boat", "UC-ines", 30),
+        ("2031-03-07 21:40:00", "Harbour songs 2031", None, "UC-ines", 34),
+        ("2031-03-08 06:00:00", "Harbour songs 2031", None, "UC-otto", 34),
+        ("2031-03-08 22:00:00", "Harbour songs 2031", None, "UC-bela", 34),
     ]
+    rows = [dict(timestp=t, playlist_name=n, artwork_url=a, channel_id=c, num_videos=k) for t, n, a, c, k in crawls]
     tables = normalize(feed(spark, rows))
-    users = {r.source_id: r.id for r in tables["users"].collect()}
-    assert users == {"c1": 1, "c1_v2": 2, "c1_v3": 3}
+    assert {r.source_id: r.id for r in tables["users"].collect()} == {"UC-bela": 1, "UC-ines": 2, "UC-otto": 3}
     log = tables["playlist_metadata_log"].orderBy("ingest_timestamp").collect()
-    assert [(r.playlist_name, r.cover_url, r.user_id, r.num_media_items) for r in log] == [
-        ("pn1", "au1", 1, 1), ("pn1_v2", "au1", 1, 1), ("pn1_v2", "au1_v2", 1, 1), ("pn1_v2", "au1_v2", 1, 2),
-        ("pn1_v2", "au1_v2", 3, 2)]
-    assert str(log[-1].ingest_timestamp) == "2022-05-23 12:00:01"
-    for name in ("playlists", "media_items", "artists"):
-        assert tables[name].count() == 1
+    assert [(str(r.ingest_timestamp), r.playlist_name, r.cover_url, r.user_id, r.num_media_items) for r in log] == [
+        ("2031-03-03 07:15:00", "Harbour songs", "cover-boat", 2, 30),
+        ("2031-03-04 07:15:00", "Harbour songs 2031", "cover-boat", 2, 30),
+        ("2031-03-07 21:40:00", "Harbour songs 2031", None, 2, 34),
+        ("2031-03-08 22:00:00", "Harbour songs 2031", None, 1, 34),
+    ]
     for name in ("playlist_plays_log", "playlist_positions_log", "media_item_metadata_log"):
-        assert [str(r.ingest_timestamp)[:10] for r in tables[name].collect()] == ["2022-05-19"]
+        assert [str(r.ingest_timestamp) for r in tables[name].collect()] == ["2031-03-03 07:15:00"]
 
 
 @pytest.mark.parametrize("values,expected_days", [
@@ -72,7 +73,7 @@ def test_repeated_video_keeps_later_position(spark):
 
 def test_null_keys_and_bad_times(spark):
     rows = [dict(timestp=f"{D1}T10:00:00", video_id=None, playlist_id="p2"),
-            dict(timestp=f"{D1}T10:00:00", channel_id=None, artist_name=None),
+            dict(timestp=f"{D1}T10:00:00", playlist_id="p1", channel_id=None, artist_name=None),
             dict(timestp="2025-02-30T10:00:00", playlist_id="p3"),
             dict(timestp="N/A", playlist_id="p4"), dict(timestp=None, playlist_id="p5")]
     tables = normalize(feed(spark, rows))
