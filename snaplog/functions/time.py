@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shape of an observation time (anchored; surrounding spaces fail).
-ISO_NTZ_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+# Accepted shape of an observation time (anchored; surrounding spaces and a final line break fail).
+ISO_NTZ_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(?![\s\S])"
 
 GRANULARITIES = ("hour", "day", "week", "month")
 

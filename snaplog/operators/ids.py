@@ -1,78 +1,51 @@
 """Dense surrogate ids in the binary order of a natural key.
 
-The distinct keys are counted first.  Up to ``SINGLE_TASK_MAX_KEYS`` keys a
-global ``row_number() OVER (ORDER BY key)`` in one task is cheapest, and
-since the keys are distinct its result is deterministic without being
-materialised.  Above that bound the distinct keys are range-partitioned and
-sorted (``orderBy``), each row
-takes its position inside its partition from ``monotonically_increasing_id``
-(partition index in the upper 31 bits, position in the lower 33), and the
-rows of all earlier partitions are added as an offset.  The range boundaries
-are sampled, so the sorted keys are materialised once before the counts and
-the ids are derived from them.
+The distinct keys are sorted by range over many partitions and stored once,
+because range boundaries are sampled.  A key's id is its position inside its
+partition (``monotonically_increasing_id`` has the partition in the upper 31
+bits and the position in the lower 33) plus the rows of all earlier ones.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from snaplog.session import materialize
 
 _POSITION_BITS = 33
 
-# Row bound under which a lookup table is shipped whole to every task.  A
-# dimension row is a key string and a long, so this keeps broadcasts to tens
-# of megabytes; larger tables are joined by shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
-# Distinct keys numbered in a single task before the distributed path is used.
-SINGLE_TASK_MAX_KEYS = 1_000_000
-
 
 @dataclass
 class KeyedIds:
-    """Distinct keys with dense ids: ``df(id bigint, <key>)`` and its row count."""
+    """Distinct keys with dense ids: ``df(id bigint, <key>)``."""
 
     df: DataFrame
     key: str
-    rows: int
 
     def lookup(self, key_alias: str = "_key", id_alias: str = "_id") -> DataFrame:
-        """Two-column lookup (key, id), broadcast when its row count is bounded."""
-        small = self.df.select(F.col(self.key).alias(key_alias), F.col("id").alias(id_alias))
-        return F.broadcast(small) if self.rows <= BROADCAST_MAX_ROWS else small
+        """Two-column lookup (key, id)."""
+        return self.df.select(F.col(self.key).alias(key_alias), F.col("id").alias(id_alias))
 
 
-def dense_ids(values: DataFrame, key: str, start: int = 1, distinct_count: int | None = None) -> KeyedIds:
+def dense_ids(values: DataFrame, key: str, start: int = 1) -> KeyedIds:
     """Number the distinct non-null values of ``key`` densely from ``start``.
 
     Order is ascending binary (code point) order of the key, so ids are
-    reproducible from the data alone.  ``distinct_count``, when the caller
-    already knows it, saves a counting job.
+    reproducible from the data alone.
     """
-    spark = values.sparkSession
     keys = values.select(key).where(F.col(key).isNotNull()).distinct()
-    n = keys.count() if distinct_count is None else distinct_count
-    if n <= SINGLE_TASK_MAX_KEYS:
-        number = F.row_number().over(Window.orderBy(key)) + F.lit(start - 1)
-        return KeyedIds(keys.select(number.cast("long").alias("id"), key), key, n)
     ordered = materialize(keys.orderBy(key).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     # One count per partition: bounded by the partition count, not the data.
-    counts = sorted(
-        (r[0], r[1]) for r in ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1))).collect()
-    )
-    before, total = [], 0
-    for p, n in counts:
-        before.append((p, total))
-        total += n
-    offset_schema = T.StructType([T.StructField("_part", T.LongType()), T.StructField("_before", T.LongType())])
-    offsets = spark.createDataFrame(before, offset_schema)
+    counts = sorted((r[0], r[1]) for r in ordered.groupBy(part).count().collect())
+    before, total = [], start
+    for number, rows in counts:
+        before.append((number, total))
+        total += rows
+    offsets = values.sparkSession.createDataFrame(before, "_part bigint, _before bigint")
     position = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    ids = ordered.join(F.broadcast(offsets), part == F.col("_part")).select(
-        (F.col("_before") + position + F.lit(start)).cast("long").alias("id"), key
-    )
-    return KeyedIds(ids, key, int(total))
+    ids = ordered.join(F.broadcast(offsets), part == F.col("_part")).select((F.col("_before") + position).alias("id"), key)
+    return KeyedIds(materialize(ids), key)

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from snaplog.functions.time import check_granularity, parse_observation_time
 from snaplog.operators.changelog import change_log
-from snaplog.operators import ids as id_ops
 from snaplog.operators.ids import KeyedIds, dense_ids
-from snaplog.operators.joins import split_hot_join
 from snaplog.schemas import (
     PLAYLIST_FEED,
     REFERENCES,
@@ -71,38 +69,26 @@ def dimension_table(ids: KeyedIds, spec: DimensionSpec) -> DataFrame:
 
 
 def build_dimensions(feed: DataFrame, specs=PLAYLIST_FEED.dimensions) -> dict[str, KeyedIds]:
-    """Ids per conformed reference column (``playlist_id``, ``user_id``, ...).
-
-    The distinct keys of all requested dimensions are counted in one pass.
-    """
-    specs = list(specs)
-    if len(specs) < 2:
-        return {spec.conformed: dimension_ids(feed, spec) for spec in specs}
-    counts = feed.agg(*[F.countDistinct(spec.feed_column) for spec in specs]).first()
-    return {spec.conformed: dense_ids(feed.select(spec.feed_column), spec.feed_column, distinct_count=int(n))
-            for spec, n in zip(specs, counts)}
+    """Ids per conformed reference column (``playlist_id``, ``user_id``, ...)."""
+    return {spec.conformed: dimension_ids(feed, spec) for spec in specs}
 
 
 def resolve(df: DataFrame, ids: Mapping[str, KeyedIds], required=REQUIRED_REFERENCES) -> DataFrame:
     """Swap natural keys for surrogate ids, column by column, keeping column order.
 
     Required references (playlist, media item) inner-join; optional ones
-    (user, artist) left-join so that a NULL key gives a NULL id.  Each lookup
-    is broadcast when its row count is bounded; otherwise it is joined by
-    shuffle with hot keys split off (:func:`snaplog.operators.joins.split_hot_join`).
+    (user, artist) left-join so that a NULL key gives a NULL id.  Every lookup
+    is joined once.  Spark broadcasts a small one by its size in bytes, and
+    spreads the rows of a hot key over several tasks otherwise (adaptive
+    execution's skew join).
     """
     order = df.columns
     for column, keyed in ids.items():
         if column not in order:
             continue
-        how = "inner" if column in required else "left"
         lookup = keyed.lookup(f"_key_{column}", f"_id_{column}")
-        if keyed.rows <= id_ops.BROADCAST_MAX_ROWS:
-            joined = df.join(lookup, df[column] == lookup[f"_key_{column}"], how)
-        else:
-            joined = split_hot_join(df, column, lookup, f"_key_{column}", how)
-        df = joined.drop(column, f"_key_{column}")
-        df = df.withColumnRenamed(f"_id_{column}", column)
+        df = df.join(lookup, df[column] == lookup[f"_key_{column}"], "inner" if column in required else "left")
+        df = df.drop(column, f"_key_{column}").withColumnRenamed(f"_id_{column}", column)
     return df.select(*order)
 
 

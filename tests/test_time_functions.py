@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from snaplog.functions.time import check_granularity, monday_of, period_start
+from snaplog.functions.time import check_granularity, monday_of, parse_observation_time, period_start
 from snaplog.plans.history import age_bucket_start
 
 
@@ -30,3 +30,9 @@ def test_monday_and_age_buckets(spark):
     assert got[dt.date(2025, 3, 21)][1] == dt.date(2025, 3, 17)      # older: its Monday week
     assert got[dt.date(2024, 6, 20)][1] == dt.date(2024, 6, 20)      # week cut at the 365-day boundary
     assert got[dt.date(2024, 6, 19)][1] == dt.date(2024, 6, 1)       # older still: its month
+
+
+def test_times_match_exactly(spark):
+    texts = ["2031-05-06T07:08:09", "2031-05-06T07:08:09\n", " 2031-05-06 07:08:09", "2031-02-30 00:00:00", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string").select(parse_observation_time("s").alias("t"))
+    assert [r.t for r in df.collect()] == [dt.datetime(2031, 5, 6, 7, 8, 9), None, None, None, None]
