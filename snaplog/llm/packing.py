@@ -10,6 +10,7 @@ no shuffle.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,11 @@ MAX_LENGTH = 4096
 END_ID = 2
 
 #: Words whose ids a worker remembers, and words given to the tokenizer in one call.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_500_000
 WORDS_PER_CALL = 500
 
-PIECES = "array<struct<start: bigint, doc_tokens: bigint, ids: binary>>"
+#: Documents whose pieces are held at once.
+DOCS_AT_ONCE = 500
 
 
 class WordTokenizer:
@@ -140,31 +142,32 @@ def pack_documents(
         raise ValueError("max_length must be a power of two")
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-    @F.arrow_udf(PIECES)
-    def pieces(texts: pa.Array) -> pa.Array:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if path not in _tokenizers:
             _tokenizers[path] = WordTokenizer(path)
-        ids, rows = _tokenizers[path].encode(texts)
-        piece_rows, starts, totals, blobs = [0], [], [], []
-        for a, b in zip(rows[:-1], rows[1:]):
-            closed = np.append(ids[a:b], np.uint32(end_id)).astype("<u4").tobytes()
-            start = 0
-            for length in binary_pieces(len(closed) // 4, max_length):
-                starts.append(start)
-                totals.append(len(closed) // 4)
-                blobs.append(closed[4 * start : 4 * (start + length)])
-                start += length
-            piece_rows.append(len(starts))
-        fields = [pa.array(starts, pa.int64()), pa.array(totals, pa.int64()), pa.array(blobs, pa.binary())]
-        made = pa.StructArray.from_arrays(fields, ["start", "doc_tokens", "ids"])
-        return pa.ListArray.from_arrays(pa.array(piece_rows, pa.int32()), made)
-
-    return docs.select(F.col(id_col), F.explode(pieces(F.col(text_col))).alias("_piece")).select(
-        id_col,
-        F.col("_piece.start").alias("start"),
-        F.expr("octet_length(_piece.ids) div 4").alias("length"),
-        F.col("_piece.ids").alias("ids"),
-        F.col("_piece.doc_tokens").alias("doc_tokens"),
+        for batch in batches:
+            for first in range(0, len(batch), DOCS_AT_ONCE):
+                part = batch.slice(first, DOCS_AT_ONCE)
+                ids, rows = _tokenizers[path].encode(part["text"])
+                found = [[], [], [], []]
+                for row, (a, b) in enumerate(zip(rows[:-1], rows[1:])):
+                    closed = np.append(ids[a:b], np.uint32(end_id)).astype("<u4").tobytes()
+                    start = 0
+                    for length in binary_pieces(len(closed) // 4, max_length):
+                        for column, value in zip(found, (row, start, len(closed) // 4, closed[4 * start : 4 * (start + length)])):
+                            column.append(value)
+                        start += length
+                made = [pa.array(x, kind) for x, kind in zip(found[1:], (pa.int64(), pa.int64(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays([part["id"].take(pa.array(found[0], pa.int32())), *made], ["id", "start", "doc_tokens", "ids"])
+
+    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = f"id {named.schema['id'].dataType.simpleString()}, start bigint, doc_tokens bigint, ids binary"
+    return named.mapInArrow(pieces, schema).select(
+        F.col("id").alias(id_col),
+        "start",
+        F.expr("octet_length(ids) div 4").alias("length"),
+        "ids",
+        "doc_tokens",
         F.monotonically_increasing_id().alias("sequence_id"),
         F.lit(0).cast("bigint").alias("offset"),
     )
