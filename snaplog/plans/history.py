@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from snaplog.functions.time import monday_of, parse_observation_time
 from snaplog.operators.changelog import (
+    PERIOD,
     change_log,
     diff_against_state,
     keep_changes,
     latest_per_period,
     latest_state,
 )
+from snaplog.operators.quality import union_all
 from snaplog.plans import model
 from snaplog.schemas import (
     MEDIA_ITEMS,
@@ -155,20 +157,20 @@ def playlist_change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def log_compression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per change log: observed key-days, log rows, and their ratio."""
-    feed = read_snapshots(spark, tables_dir)
-    rows = model.usable_rows(feed).withColumn("_day", F.to_date("t"))
-    key_days, log_rows = None, None
+    """Per change log: observed key-days, log rows, and their ratio (NULL without key-days).
+
+    A key has one state a day; the log's rows are the states that differ from the one before.
+    """
+    rows = model.usable_rows(read_snapshots(spark, tables_dir))
+    counts = []
     for spec in LOGS:
-        kd = rows.select(*spec.keys, "_day").distinct().groupBy(F.lit(spec.table).alias("log_name")).agg(
-            F.count(F.lit(1)).alias("key_days"))
-        lr = model.build_log(feed, spec).groupBy(F.lit(spec.table).alias("log_name")).agg(
-            F.count(F.lit(1)).alias("log_rows"))
-        key_days = kd if key_days is None else key_days.unionByName(kd)
-        log_rows = lr if log_rows is None else log_rows.unionByName(lr)
-    return key_days.join(log_rows, "log_name", "full_outer").select(
-        "log_name", F.coalesce("key_days", F.lit(0)).alias("key_days"), F.coalesce("log_rows", F.lit(0)).alias("log_rows"),
-        (F.col("log_rows") / F.col("key_days")).cast("double").alias("kept_ratio"))
+        state = F.struct(*spec.tracked)
+        previous = F.lag(state).over(Window.partitionBy(*spec.keys).orderBy(PERIOD))
+        changed = latest_per_period(rows, spec.keys, spec.tracked).select(
+            (previous.isNull() | ~state.eqNullSafe(previous)).alias("changed"))
+        counts.append(changed.agg(
+            F.lit(spec.table).alias("log_name"), F.count("*").alias("key_days"), F.count_if("changed").alias("log_rows")))
+    return union_all(counts).withColumn("kept_ratio", F.expr("try_divide(log_rows, key_days)"))
 
 
 def media_item_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,12 +262,15 @@ def diff_day_against_state(spark: SparkSession, tables_dir: str, day: str = "202
     return model.resolve(out, _playlist_ids(feed))
 
 
+STORED_LOG = "playlist_id string, ingest_timestamp timestamp_ntz, plays bigint"
+
+
 def _write_partition(df: DataFrame, path: str, column: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
 
 
-def append_day(store_dir: str, spark: SparkSession, rows: DataFrame, day: dt.date) -> None:
-    """Append one day's changed rows to a stored play-total log.
+def append_day(store_dir: str, spark: SparkSession, daily: DataFrame, day: dt.date) -> None:
+    """Append one day's changed rows to a stored play-total log; ``daily`` has each playlist's state by ``day``.
 
     The store holds the log partitioned by ``day`` and, per appended day, a
     snapshot of each playlist's newest logged row (``state``, partitioned by
@@ -275,12 +280,11 @@ def append_day(store_dir: str, spark: SparkSession, rows: DataFrame, day: dt.dat
     exactly one copy of its rows.
     """
     state_dir, log_dir = f"{store_dir}/state", f"{store_dir}/log"
-    snapshots = spark.read.parquet(state_dir)
+    snapshots = spark.read.schema(f"{STORED_LOG}, as_of date").parquet(state_dir)
     # One value per stored day.
     earlier = [r[0] for r in snapshots.select("as_of").distinct().collect() if r[0] < day]
-    state = snapshots.where(F.col("as_of") == F.lit(max(earlier))).drop("as_of")
-    batch = latest_per_period(rows.where(F.to_date("t") == F.lit(day)), ["playlist_id"], ["plays"]).select(
-        "playlist_id", F.col("t").alias("ingest_timestamp"), "plays")
+    state = snapshots.where(F.col("as_of") == F.lit(max(earlier, default=None))).drop("as_of")
+    batch = daily.where(F.col("day") == F.lit(day)).select("playlist_id", "ingest_timestamp", "plays")
     delta = materialize(diff_against_state(batch, state, ["playlist_id"], ["plays"]))
     _write_partition(delta.withColumn("day", F.to_date("ingest_timestamp")), log_dir, "day")
     after = latest_state(state.unionByName(delta), ["playlist_id"])
@@ -296,18 +300,22 @@ def append_days_to_log(spark: SparkSession, tables_dir: str, start: str = "2025-
     :func:`append_day`.  Returns the stored log read back, with surrogate ids.
     """
     feed = read_snapshots(spark, tables_dir)
-    rows = model.usable_rows(feed)
     first = dt.date.fromisoformat(start)
     store_dir = log_dir or work_dir(spark, "plays-log")
-    initial = materialize(change_log(rows.where(F.to_date("t") < F.lit(first)), ["playlist_id"], ["plays"]))
+    daily = latest_per_period(model.usable_rows(feed), ["playlist_id"], ["plays"]).select(
+        "playlist_id", F.col("t").alias("ingest_timestamp"), "plays", F.col(PERIOD).alias("day"))
+    _write_partition(daily, f"{store_dir}/daily", "day")
+    daily = spark.read.schema(f"{STORED_LOG}, day date").parquet(f"{store_dir}/daily")
+    before = keep_changes(daily.where(F.col("day") < F.lit(first)), ["playlist_id"], ["plays"], order="day")
+    initial = materialize(before.select("playlist_id", "ingest_timestamp", "plays"))
     _write_partition(initial.withColumn("day", F.to_date("ingest_timestamp")), f"{store_dir}/log", "day")
     _write_partition(latest_state(initial, ["playlist_id"]).withColumn("as_of", F.lit(first - dt.timedelta(days=1))),
                      f"{store_dir}/state", "as_of")
     # One value per calendar day: bounded by the length of the feed's period.
-    days = sorted(r[0] for r in rows.where(F.to_date("t") >= F.lit(first)).select(F.to_date("t")).distinct().collect())
+    days = sorted(r[0] for r in daily.where(F.col("day") >= F.lit(first)).select("day").distinct().collect())
     for day in days:
-        append_day(store_dir, spark, rows, day)
-    stored = spark.read.parquet(f"{store_dir}/log").select("playlist_id", "ingest_timestamp", "plays")
+        append_day(store_dir, spark, daily, day)
+    stored = spark.read.schema(STORED_LOG).parquet(f"{store_dir}/log")
     return model.resolve(stored, _playlist_ids(feed))
 
 
@@ -320,7 +328,7 @@ def hot_cold_log_split(spark: SparkSession, tables_dir: str, cutoff: str = "2025
     the log, each row tagged with its tier.
     """
     feed = read_snapshots(spark, tables_dir)
-    log = model.build_log(feed, PLAYLIST_PLAYS_LOG, _playlist_ids(feed))
+    log = materialize(model.build_log(feed, PLAYLIST_PLAYS_LOG, _playlist_ids(feed)))
     store_dir = store_dir or work_dir(spark, "plays-tiers")
     cut = _ts(cutoff)
     cold_dir, hot_dir = f"{store_dir}/cold", f"{store_dir}/hot"
@@ -331,9 +339,9 @@ def hot_cold_log_split(spark: SparkSession, tables_dir: str, cutoff: str = "2025
 
 
 def read_tiers(spark: SparkSession, cold_dir: str, hot_dir: str) -> DataFrame:
-    cols = ["playlist_id", "ingest_timestamp", "plays"]
-    cold = spark.read.parquet(cold_dir).select(*cols).withColumn("tier", F.lit("cold"))
-    hot = spark.read.parquet(hot_dir).select(*cols).withColumn("tier", F.lit("hot"))
+    columns = "playlist_id bigint, ingest_timestamp timestamp_ntz, plays bigint"
+    cold = spark.read.schema(columns).parquet(cold_dir).withColumn("tier", F.lit("cold"))
+    hot = spark.read.schema(columns).parquet(hot_dir).withColumn("tier", F.lit("hot"))
     return cold.unionByName(hot)
 
 

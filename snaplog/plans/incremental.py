@@ -63,9 +63,9 @@ def stored_rows(new_ids: DataFrame, dim: StoredDimension, source: str = SOURCE_Y
 
 
 def copy_store(spark: SparkSession, tables_dir: str, store_dir: str) -> None:
-    """Start a writable store from the stored dimensions of a data folder."""
+    """Start a writable store from the stored dimensions of a data folder; a store that exists stays."""
     for dim in STORED_DIMENSIONS:
-        read_table(spark, tables_dir, dim.table).write.mode("overwrite").parquet(f"{store_dir}/{dim.table}")
+        read_table(spark, tables_dir, dim.table).write.mode("ignore").parquet(f"{store_dir}/{dim.table}")
 
 
 def ingest_batch_ids(spark: SparkSession, feed: DataFrame, store_dir: str) -> DataFrame:

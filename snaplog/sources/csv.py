@@ -39,11 +39,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             columns: Sequence[str] | None = None, null_marker: str = NULL_MARKER) -> DataFrame:
+             columns: Sequence[str] | None = None, null_marker: str = NULL_MARKER,
+             protected: bool = True) -> DataFrame:
     """Read a headed CSV folder, binding columns by header name, then casting.
 
     With ``schema`` the named columns are cast to its types; with ``columns``
-    they are returned as text.  Every column is first read as text, so no
+    they are returned as text.  ``protected`` says that :func:`write_csv` wrote
+    the files; the values of other files are taken as they are.  Every column is first read as text, so no
     value depends on type inference.
     """
     raw = spark.read.options(**{**_COMMON, "nullValue": null_marker}, multiLine=True,
@@ -52,7 +54,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         [(c, T.StringType()) for c in columns or raw.columns]
     out = []
     for name, dtype in wanted:
-        c = F.regexp_replace(F.col(f"`{name}`"), r"^\\(\\+N)$", "$1")
+        c = F.col(f"`{name}`")
+        if protected:
+            c = F.regexp_replace(c, r"^\\(\\+N)$", "$1")
         if isinstance(dtype, T.TimestampNTZType):
             c = F.to_timestamp_ntz(c, F.lit(_TS_READ))
         elif not isinstance(dtype, T.StringType):

@@ -1,15 +1,17 @@
 """A file-backed warehouse with all-or-nothing loads.
 
-Each load writes its tables under ``<root>/loads/<load_id>/<table>`` and,
-only after every table is written, appends one commit row to
-``<root>/commits``.  Readers see the newest committed load, so a load that
-stops half-way is invisible, and rerunning a load id rewrites the same
-folders instead of adding rows.
+Every attempt at a load writes its tables to a new folder
+``<root>/loads/<load_id>-<attempt>/<table>`` and, only after every table is
+written, appends one commit row that names the folder to ``<root>/commits``.
+Readers see the folder of the newest commit, so an attempt that stops
+half-way is invisible and leaves earlier loads as they were, also earlier
+attempts at the same load.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType()),
+    T.StructField("folder", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
 ])
@@ -26,28 +29,35 @@ COMMIT_SCHEMA = T.StructType([
 def load_tables(spark: SparkSession, root: str, load_id: str, tables: Mapping[str, DataFrame],
                 order: Sequence[str]) -> None:
     """Write ``tables`` in ``order`` (dimensions before logs), then commit the load."""
+    folder = f"{load_id}-{uuid.uuid4().hex}"
     for name in order:
-        tables[name].write.mode("overwrite").parquet(f"{root}/loads/{load_id}/{name}")
-    commit = spark.createDataFrame([(load_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), list(order))],
-                                   COMMIT_SCHEMA)
-    commit.write.mode("append").parquet(f"{root}/commits")
+        tables[name].write.parquet(f"{root}/loads/{folder}/{name}")
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(load_id, folder, now, list(order))], COMMIT_SCHEMA).write.mode("append").parquet(f"{root}/commits")
+
+
+def commits(spark: SparkSession, root: str) -> DataFrame:
+    """All commit rows; none before the first load.  Any read error is raised."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/commits")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+    return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits")
 
 
 def committed_load(spark: SparkSession, root: str) -> str | None:
     """The newest committed load id, or None before the first commit."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits")
-    except Exception:
-        return None
-    row = commits.orderBy(F.col("committed_at").desc()).select("load_id").first()
+    row = commits(spark, root).orderBy(F.col("committed_at").desc()).select("load_id").first()
     return row[0] if row else None
 
 
 def read_warehouse_table(spark: SparkSession, root: str, name: str, load_id: str | None = None) -> DataFrame:
-    load_id = load_id or committed_load(spark, root)
-    if load_id is None:
+    """A table of the newest commit, or of the newest one of ``load_id``."""
+    found = commits(spark, root)
+    found = found if load_id is None else found.where(F.col("load_id") == load_id)
+    row = found.orderBy(F.col("committed_at").desc()).select("folder").first()
+    if row is None:
         raise FileNotFoundError(f"no committed load under {root}")
-    return spark.read.parquet(f"{root}/loads/{load_id}/{name}")
+    return spark.read.parquet(f"{root}/loads/{row[0]}/{name}")
 
 
 def append_table(df: DataFrame, root: str, name: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snaplog.plans import model, publish
 from snaplog.schemas import TABLE_ORDER
 from snaplog.sources.tables import read_snapshots
-from snaplog.sources.warehouse import committed_load, read_warehouse_table
+from snaplog.sources.warehouse import commits, committed_load, load_tables, read_warehouse_table
 
 
 def test_rerun_of_same_feed_leaves_same_content(spark, odd, scratch):
@@ -28,14 +28,27 @@ def test_rerun_of_same_feed_leaves_same_content(spark, odd, scratch):
         assert files[name].count() == first[name]
 
 
-def test_failed_check_loads_nothing(spark, odd, scratch):
-    tables = model.normalize(read_snapshots(spark, odd))
-    tables["playlists"] = tables["playlists"].unionByName(tables["playlists"].limit(1))
+def test_failed_check_loads_nothing(spark, odd, scratch, monkeypatch):
+    feed = read_snapshots(spark, odd)
+    publish.ingest(spark, feed, f"{scratch}/files", f"{scratch}/wh", "good")
+    tables = model.normalize(feed)
+    tables["media_items"] = tables["media_items"].where(F.col("id") > 1)
+    tables["playlists"] = tables["playlists"].withColumn("source", F.lit("RADIO"))
+    found = {r.check for r in publish.integrity_violations(tables).select("check").distinct().collect()}
+    assert found == {"foreign_key", "domain"}
+    monkeypatch.setattr(model, "normalize", lambda *args, **options: tables)
     with pytest.raises(publish.IntegrityError):
-        publish.assert_integrity(tables)
-    orphan = model.normalize(read_snapshots(spark, odd))
-    orphan["media_items"] = orphan["media_items"].where(F.col("id") > 1)
-    assert publish.integrity_violations(orphan).where(F.col("check") == "foreign_key").count() > 0
+        publish.ingest(spark, feed, f"{scratch}/files", f"{scratch}/wh", "bad")
+    assert [r.load_id for r in commits(spark, f"{scratch}/wh").collect()] == ["good"]
+
+
+def test_stopped_rerun_leaves_the_load_readable(spark, scratch):
+    tables = {name: spark.createDataFrame([(name,)], "value string") for name in ("first", "second")}
+    load_tables(spark, scratch, "day", tables, ["first", "second"])
+    broken = {"first": spark.createDataFrame([("new",)], "value string"), "second": spark.range(1).select(F.raise_error(F.lit("stop")))}
+    with pytest.raises(Exception, match="stop"):
+        load_tables(spark, scratch, "day", broken, ["first", "second"])
+    assert [read_warehouse_table(spark, scratch, name).first().value for name in tables] == ["first", "second"]
 
 
 def test_bad_granularity_writes_nothing(spark, odd, scratch):
