@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,6 +169,15 @@ def anchored_windows(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np
     return row[begins], anchor[begins], hashes[anchor[begins]], whole[begins], whole[ends]
 
 
+def _content(around: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A hash of all that a row holds, its bytes and the range of its windows."""
+    words = np.ascontiguousarray(around).view(np.uint64)
+    content = low.astype(np.uint64) << np.uint64(8) | high.astype(np.uint64)
+    for k in range(words.shape[1]):
+        content = mix(content + words[:, k])
+    return content
+
+
 def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
@@ -235,26 +245,36 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
                 near = anchor[:, None] + np.arange(-SPREAD, LENGTH)
                 inside = (near >= rows[row][:, None]) & (near < rows[row + 1][:, None])
                 around = np.where(inside, data[np.clip(near, 0, len(data) - 1)], 0).astype(np.uint8) if len(data) else np.zeros((0, AROUND), np.uint8)
-                columns = [docs[first + row], doc_ids[first + row], anchor - rows[row], (anchor - end).astype(np.uint8), (anchor - start).astype(np.uint8), around]
-                yield from _dealt(bucket_of(hashes, GROUPS_PER_TASK * parts), columns, SUFFIXES)
+                low, high = (anchor - end).astype(np.uint8), (anchor - start).astype(np.uint8)
+                columns = [docs[first + row], doc_ids[first + row], anchor - rows[row], low, high]
+                # What equals an earlier row of this block repeats it as a whole; its bytes needn't travel.
+                order = np.lexsort((columns[2], columns[0], columns[1]))
+                same = (columns[0][order[1:]] == columns[0][order[:-1]]) & (columns[2][order[1:]] == columns[2][order[:-1]])
+                order = order[np.concatenate([[True], ~same])[: len(order)]]
+                _, fresh = np.unique(_content(around[order], low[order], high[order]), return_index=True)
+                new = np.zeros(len(order), bool)
+                new[fresh] = True
+                bucket = bucket_of(hashes, GROUPS_PER_TASK * parts)
+                for chosen, texts in ((order[new], around), (order[~new], around[:, :0])):
+                    yield from _dealt(bucket[chosen], [c[chosen] for c in (*columns, texts)], SUFFIXES)
 
     def spans(table: pa.Table) -> pa.Table:
         docs, ids, anchors = (_joined(table, name, np.int64) for name in ("docs", "ids", "starts"))
         low, high = _joined(table, "low", np.uint8), _joined(table, "high", np.uint8)
         around = _joined(table, "texts", np.uint8).reshape(-1, AROUND)
-        order = np.lexsort((anchors, docs, ids))
-        new = np.concatenate([[True], (docs[order[1:]] != docs[order[:-1]]) | (anchors[order[1:]] != anchors[order[:-1]])])
-        order = order[new[: len(order)]]
-        docs, anchors, low, high, around = (x[order] for x in (docs, anchors, low, high, around))
+        with_text = pc.greater(pc.binary_length(table["texts"]), 0).to_numpy()
+        known = np.flatnonzero(np.repeat(with_text, pc.binary_length(table["low"]).to_numpy()))
+        order = np.lexsort((anchors[known], docs[known], ids[known]))
+        at = known[order]
+        new = np.concatenate([[True], (docs[at[1:]] != docs[at[:-1]]) | (anchors[at[1:]] != anchors[at[:-1]])])[: len(at)]
+        order, at = order[new], at[new]
         # Rows that equal an earlier one in all they hold repeat it as a whole; only the others are sorted.
-        words = np.concatenate([around, low[:, None], high[:, None], np.zeros((len(low), 6), np.uint8)], axis=1).view(np.uint64)
-        content = np.zeros(len(low), np.uint64)
-        for k in range(words.shape[1]):
-            content = mix(content + words[:, k])
-        _, first = np.unique(content, return_index=True)
+        _, first = np.unique(_content(around[order], low[at], high[at]), return_index=True)
         first.sort()
-        repeated = (low[:, None] <= np.arange(SPREAD + 1)) & (np.arange(SPREAD + 1) <= high[:, None])
-        repeated[first] = repeated_windows(around[first], low[first], high[first])
+        distances = np.arange(SPREAD + 1, dtype=np.uint8)
+        repeated = (low[:, None] <= distances) & (distances <= high[:, None])
+        repeated[known[~np.isin(known, at)]] = False
+        repeated[at[first]] = repeated_windows(around[order[first]], low[at[first]], high[at[first]])
         edges = np.diff(repeated.astype(np.int8), axis=1, prepend=0, append=0)
         row, nearest = np.nonzero(edges == 1)
         furthest = np.nonzero(edges == -1)[1] - 1
