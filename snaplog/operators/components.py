@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from snaplog.session import materialize
 
-MAX_ROUNDS = 100
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame, label_col: str = "label") -> DataFrame:
     """``nodes(node)`` and ``edges(src, dst)`` -> ``(node, label)``; label is the least node id in its component.
@@ -28,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, label_col: str = "l
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.where(F.col("src") != F.col("dst")).distinct())
     labels = materialize(nodes.select("node").distinct().withColumn(label_col, F.col("node")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = both.join(labels.select(F.col("node").alias("src"), F.col(label_col).alias("_offer")), "src").select(
             F.col("dst").alias("node"), "_offer")
         best = offered.groupBy("node").agg(F.min("_offer").alias("_offer"))
@@ -42,4 +40,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, label_col: str = "l
         labels = updated
         if not changed:
             return labels
-    raise RuntimeError(f"labels did not converge in {MAX_ROUNDS} rounds")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplog.functions.time import parse_observation_time
+from snaplog.operators.quality import union_all
 from snaplog.plans import model
 from snaplog.schemas import SNAPSHOT_COLUMNS
 from snaplog.session import materialize
@@ -194,22 +195,19 @@ def _render(col: str, dtype: str) -> F.Column:
 def profile_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed column: filled rows, distinct values, least and greatest value as text.
 
-    One aggregate pass computes every column's figures; a stack then turns the
-    single wide row into one row per column.
+    Each column is reduced to its distinct values in a scan of its own.
     """
     feed = read_snapshots(spark, tables_dir)
     types = dict(feed.dtypes)
-    aggs = []
+    parts = []
     for c in SNAPSHOT_COLUMNS:
-        aggs += [F.count(c).alias(f"{c}__n"), F.countDistinct(c).alias(f"{c}__d"),
-                 F.min(c).alias(f"{c}__lo"), F.max(c).alias(f"{c}__hi")]
-    wide = feed.agg(*aggs)
-    rendered = wide.select(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("non_null"),
-                 F.col(f"{c}__d").alias("distinct_values"), _render(f"{c}__lo", types[c]).alias("min_value"),
-                 _render(f"{c}__hi", types[c]).alias("max_value")).alias(c)
-        for c in SNAPSHOT_COLUMNS])
-    return rendered.select(F.explode(F.array(*SNAPSHOT_COLUMNS)).alias("p")).select("p.*")
+        values = feed.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("value")).agg(F.count("*").alias("rows"))
+        figures = values.agg(F.sum("rows").alias("rows"), F.count("*").alias("distinct_values"),
+                             F.min("value").alias("least"), F.max("value").alias("greatest"))
+        parts.append(figures.select(
+            F.lit(c).alias("column_name"), F.coalesce("rows", F.lit(0)).alias("non_null"), "distinct_values",
+            _render("least", types[c]).alias("min_value"), _render("greatest", types[c]).alias("max_value")))
+    return union_all(parts)
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +260,8 @@ def co_listed_videos(spark: SparkSession, tables_dir: str, n: int = 100) -> Data
     while top >= 2:
         frequent = members.join(reach.where(F.col("_c") >= threshold), "video_id").select("playlist_id", "video_id")
         pairs = _pairs_among(frequent, frequent.select("video_id").distinct()).where(F.col("playlists") >= threshold)
-        found = pairs.limit(n).count()
+        pairs = materialize(pairs)
+        found = pairs.count()
         if found >= n:
             return _ranked_top(pairs, n, order).select("rank", "video_a", "video_b", "playlists")
         if threshold == 2:
@@ -270,7 +269,7 @@ def co_listed_videos(spark: SparkSession, tables_dir: str, n: int = 100) -> Data
         threshold = max(2, threshold // 2)
     else:
         pairs, found = None, 0
-    repeated = materialize(pairs) if pairs is not None else None
+    repeated = pairs
     # Videos that can start a pair: listed in a playlist with another video.
     sizes = members.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
     starters = materialize(members.join(sizes, "playlist_id").select("video_id").distinct())

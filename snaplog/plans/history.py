@@ -315,7 +315,7 @@ def append_days_to_log(spark: SparkSession, tables_dir: str, start: str = "2025-
     days = sorted(r[0] for r in daily.where(F.col("day") >= F.lit(first)).select("day").distinct().collect())
     for day in days:
         append_day(store_dir, spark, daily, day)
-    stored = spark.read.schema(STORED_LOG).parquet(f"{store_dir}/log")
+    stored = spark.read.schema(STORED_LOG).parquet(f"{store_dir}/log").drop("day")
     return model.resolve(stored, _playlist_ids(feed))
 
 
@@ -340,7 +340,7 @@ def hot_cold_log_split(spark: SparkSession, tables_dir: str, cutoff: str = "2025
 
 def read_tiers(spark: SparkSession, cold_dir: str, hot_dir: str) -> DataFrame:
     columns = "playlist_id bigint, ingest_timestamp timestamp_ntz, plays bigint"
-    cold = spark.read.schema(columns).parquet(cold_dir).withColumn("tier", F.lit("cold"))
+    cold = spark.read.schema(columns).parquet(cold_dir).drop("day").withColumn("tier", F.lit("cold"))
     hot = spark.read.schema(columns).parquet(hot_dir).withColumn("tier", F.lit("hot"))
     return cold.unionByName(hot)
 
