@@ -149,7 +149,10 @@ def repeated_windows(around: np.ndarray, low: np.ndarray, high: np.ndarray) -> n
 
 
 def anchored_windows(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per anchor its row, position, hash, and the first and last start of its windows."""
+    """Per anchor its row, position, hash, and the first and last start of its windows.
+
+    Anchors have the least of many hashes, so these are hashed once more to spread evenly over buckets.
+    """
     if len(data) < LENGTH:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 2
     hashes = window_hashes(data, ANCHOR)
@@ -166,7 +169,7 @@ def anchored_windows(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np
     row, anchor = row[whole], anchor[whole]
     begins = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])])[: len(anchor)])
     ends = np.append(begins[1:], len(anchor)) - 1 if len(begins) else begins
-    return row[begins], anchor[begins], hashes[anchor[begins]], whole[begins], whole[ends]
+    return row[begins], anchor[begins], mix(~hashes[anchor[begins]]), whole[begins], whole[ends]
 
 
 def _content(around: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
