@@ -5,7 +5,7 @@ import json
 import pytest
 
 from snaplog.plans import history, incremental
-from snaplog.plans.pages import parse_feed_pages
+from snaplog.plans.pages import parse_feed_pages, reprocess_quarantine
 from snaplog.sources.csv import read_csv
 from tests.feeds import feed
 
@@ -47,3 +47,21 @@ def test_backslashes_of_other_csv_files(spark, scratch):
     with open(f"{scratch}/other.csv", "w") as out:
         out.write("track\n\\\\N\n")
     assert read_csv(spark, f"{scratch}/other.csv", columns=["track"], null_marker="-", protected=False).first().track == "\\\\N"
+
+
+def test_repairs_of_rejected_records(spark, scratch):
+    # Made-up records, each with a fault of format; the last three can't be repaired.
+    keys = {"playlist_id": "PL-a", "video_id": "vid-a"}
+    faults = [
+        {"views": 3.0, "position": "2"}, {"views": "1,234,567"}, {"timestp": "2031-01-01T00:30:00.5+01:00", "title": "kept"},
+        {"timestp": "2031-01-01 00:30:00Z", "num_videos": "7"}, {"views": "1,23"}, {"position": 99999999999}, {"title": 5, "views": 3.0},
+    ]
+    pages = [(4, json.dumps([{**keys, **f} for f in faults] + [keys])), (5, "[{")]
+    spark.createDataFrame(pages, "page_id long, body string").write.parquet(f"{scratch}/feed_pages.parquet")
+    found = reprocess_quarantine(spark, scratch, f"{scratch}/left").orderBy("record_index").collect()
+    assert [(r.page_id, r.record_index, r.views, r.num_videos, r.position, r.title, r.timestp and str(r.timestp)) for r in found] == [
+        (4, 0, 3, None, 2, None, None), (4, 1, 1234567, None, None, None, None),
+        (4, 2, None, None, None, "kept", "2030-12-31 23:30:00.500000"), (4, 3, None, 7, None, None, "2031-01-01 00:30:00")]
+    left = spark.read.parquet(f"{scratch}/left").collect()
+    assert sorted((r.page_id, str(r.record_index), r.reason) for r in left) == [
+        (4, "4", "bad_type"), (4, "5", "bad_type"), (4, "6", "bad_type"), (5, "None", "invalid_json")]
