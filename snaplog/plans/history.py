@@ -269,6 +269,12 @@ def _write_partition(df: DataFrame, path: str, column: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
 
 
+def daily_totals(rows: DataFrame) -> DataFrame:
+    """Each playlist's last play total of a day: ``playlist_id, ingest_timestamp, plays, day``."""
+    return latest_per_period(rows, ["playlist_id"], ["plays"]).select(
+        "playlist_id", F.col("t").alias("ingest_timestamp"), "plays", F.col(PERIOD).alias("day"))
+
+
 def append_day(store_dir: str, spark: SparkSession, daily: DataFrame, day: dt.date) -> None:
     """Append one day's changed rows to a stored play-total log; ``daily`` has each playlist's state by ``day``.
 
@@ -302,9 +308,7 @@ def append_days_to_log(spark: SparkSession, tables_dir: str, start: str = "2025-
     feed = read_snapshots(spark, tables_dir)
     first = dt.date.fromisoformat(start)
     store_dir = log_dir or work_dir(spark, "plays-log")
-    daily = latest_per_period(model.usable_rows(feed), ["playlist_id"], ["plays"]).select(
-        "playlist_id", F.col("t").alias("ingest_timestamp"), "plays", F.col(PERIOD).alias("day"))
-    _write_partition(daily, f"{store_dir}/daily", "day")
+    _write_partition(daily_totals(model.usable_rows(feed)), f"{store_dir}/daily", "day")
     daily = spark.read.schema(f"{STORED_LOG}, day date").parquet(f"{store_dir}/daily")
     before = keep_changes(daily.where(F.col("day") < F.lit(first)), ["playlist_id"], ["plays"], order="day")
     initial = materialize(before.select("playlist_id", "ingest_timestamp", "plays"))

@@ -17,7 +17,7 @@ def test_append_days_equals_rebuild_and_reruns_are_idempotent(spark, odd, scratc
     rows = model.usable_rows(read_snapshots(spark, odd))
     before = sorted(spark.read.parquet(f"{store}/log").collect())
     for day in (dt.date(2025, 3, 25), dt.date(2025, 3, 30), dt.date(2025, 3, 25)):
-        history.append_day(store, spark, rows, day)
+        history.append_day(store, spark, history.daily_totals(rows), day)
     assert sorted(spark.read.parquet(f"{store}/log").collect()) == before
 
 
