@@ -33,7 +33,8 @@ MAX_CHARS_PER_TOKEN = 2.2
 #: Digests (MD5, SHA-1, SHA-2 in hexadecimal), UUIDs, and identifiers made of words and short numbers.
 DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
-IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|[0-9]{1,8})(?:[_/=+-]*(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|[0-9]{1,8}))*[_/=+-]*")
+#: Each run of letters or digits is taken whole, so a string can be read in one way only.
+IDENTIFIER = re.compile(r"(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?:[a-z]{2,}+)?|[0-9]{1,8}+(?![0-9]))[_/=+-]*+)++")
 #: An identifier has so many characters for each word or number in it.
 IDENTIFIER_CHARS_PER_PART = 3.5
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")

@@ -1,5 +1,6 @@
 import hashlib
 import os
+import time
 
 from snaplog.llm.secrets import find_secrets, load_encoding, looks_random, redact_secrets, secret_scan
 
@@ -24,6 +25,15 @@ def test_random_strings_take_many_tokens():
         assert not looks_random(plain, encoding()), plain
 
 
+def test_long_names_and_numbers_take_no_time():
+    encoding()
+    slug = "com/2024/understanding-distributed-transactions-part-b-in-postgresql"
+    began = time.process_time()
+    assert not looks_random(slug, encoding())
+    looks_random("1234567890" * 6 + "a", encoding())
+    assert time.process_time() - began < 1
+
+
 def test_spans(spark):
     rows = [
         (1, f'ünï API_KEY = "abc123", {ACCESS} end'),
