@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from itertools import groupby
 
 import pyarrow as pa
 import tiktoken
@@ -26,15 +27,22 @@ MIN_VALUE = 6
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: Strings to test by their tokens: unbroken, long, with both letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+#: Strings to test by their tokens: unbroken and long.  Of distinct strings in package notes 10.6 % give a false
+#: alarm with 10 characters at least, 7.8 % with 14, 2.6 % with 16 and 2.9 % with 20.
+MIN_RANDOM = 16
+CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{MIN_RANDOM},}}")
+LETTER = re.compile(r"[A-Za-z]")
+#: Paths and assignments consist of such parts.
+PATH_PART = re.compile(r"[^/=]+")
+#: Parts of an identifier's form that are shorter may belong to a key.
+MIN_PLAIN_PART = 4
 MAX_CHARS_PER_TOKEN = 2.2
 
 #: Digests (MD5, SHA-1, SHA-2 in hexadecimal), UUIDs, and identifiers made of words and short numbers.
 DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 #: Each run of letters or digits is taken whole, so a string can be read in one way only.
-IDENTIFIER = re.compile(r"(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?:[a-z]{2,}+)?|[0-9]{1,8}+(?![0-9]))[_/=+-]*+)++")
+IDENTIFIER = re.compile(r"[_/=+-]*+(?:(?:(?<![A-Za-z0-9])[A-Za-z](?![A-Za-z0-9])|[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?:[a-z]{2,}+)?|[0-9]{1,8}+(?![0-9]))[_/=+-]*+)++")
 #: An identifier has so many characters for each word or number in it.
 IDENTIFIER_CHARS_PER_PART = 3.5
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
@@ -57,27 +65,55 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return _encodings[path]
 
 
+def is_identifier(text: str) -> bool:
+    """Whether a string consists of words and short numbers."""
+    return bool(IDENTIFIER.fullmatch(text)) and len(text) >= IDENTIFIER_CHARS_PER_PART * len(PART.findall(text))
+
+
 def looks_random(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> bool:
-    """Whether a string takes too many tokens for its length and isn't a digest or identifier."""
-    if DIGEST.fullmatch(text) or UUID.fullmatch(text):
-        return False
-    if IDENTIFIER.fullmatch(text) and len(text) >= IDENTIFIER_CHARS_PER_PART * len(PART.findall(text)):
+    """Whether a string with letters takes too many tokens for its length and isn't a digest or identifier."""
+    if not LETTER.search(text) or DIGEST.fullmatch(text) or UUID.fullmatch(text) or is_identifier(text):
         return False
     return len(text) < max_chars_per_token * len(encoding.encode_ordinary(text))
 
 
+def random_spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> list[tuple[int, int]]:
+    """(start, end) of the random strings in an unbroken string.
+
+    That is the whole string or, where plain words hide a key in it, what lies between parts that are
+    identifiers, or else single parts.
+    """
+    if looks_random(text, encoding, max_chars_per_token):
+        return [(0, len(text))]
+    parts = [m.span() for m in PATH_PART.finditer(text)]
+    found = []
+    for plain, run in groupby(parts, lambda p: p[1] - p[0] >= MIN_PLAIN_PART and is_identifier(text[p[0] : p[1]])):
+        if plain:
+            continue
+        run = list(run)
+        for spans in ([(run[0][0], run[-1][1])], run):
+            hits = [(a, b) for a, b in spans if b - a >= MIN_RANDOM and looks_random(text[a:b], encoding, max_chars_per_token)]
+            if hits:
+                found += hits
+                break
+    return found
+
+
 def secret_spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every secret, ascending; offsets in code points.
 
-    A random string that overlaps a span of a known form is not reported again.
+    Random strings are looked for outside the spans of known forms.
     """
     found = [(m.start(), 0, m.end()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= MIN_VALUE]
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    known = sorted((a, b) for a, _, b in found)
     for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in known) and looks_random(m[0], encoding, max_chars_per_token):
-            found.append((m.start(), 3, m.end()))
+        start = m.start()
+        for a, b in [*(k for k in known if k[0] < m.end() and start < k[1]), (m.end(), m.end())]:
+            if a - start >= MIN_RANDOM:
+                found += [(start + i, 3, start + j) for i, j in random_spans(text[start:a], encoding, max_chars_per_token)]
+            start = max(start, b)
     return sorted(found)
 
 

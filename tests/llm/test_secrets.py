@@ -1,8 +1,10 @@
 import hashlib
 import os
+import random
+import string
 import time
 
-from snaplog.llm.secrets import find_secrets, load_encoding, looks_random, redact_secrets, secret_scan
+from snaplog.llm.secrets import find_secrets, load_encoding, looks_random, redact_secrets, secret_scan, secret_spans
 
 # Made up for the tests: none of these strings has ever been a real credential.
 ACCESS = "AKIA" + "ABCDEFGHIJ234567"
@@ -34,6 +36,19 @@ def test_long_names_and_numbers_take_no_time():
     assert time.process_time() - began < 1
 
 
+def test_random_strings_of_any_place_and_length():
+    draw = random.Random(1)  # made-up keys
+    for letters in (string.ascii_letters, string.ascii_letters + string.digits):
+        for before in ("", "/services/integration/webhook/callback/", ACCESS + "/"):
+            for length in (16, 20, 24, 40):
+                keys = ["".join(draw.choices(letters, k=length)) for _ in range(200)]
+                spans = [secret_spans(f"see {before}{key} now", encoding()) for key in keys]
+                end = 4 + len(before) + length
+                assert sum(any(kind == 3 and b == end for _, kind, b in own) for own in spans) >= 0.9 * len(keys), (before, length)
+    for plain in ("/services/integration/webhook/callback/", "com/watch/12345678901234567890", "HAVE_DIRENT_D_TYPE", "-" * 80, "backup-20240615123045-production"):
+        assert secret_spans(plain, encoding()) == [], plain
+
+
 def test_spans(spark):
     rows = [
         (1, f'ünï API_KEY = "abc123", {ACCESS} end'),
