@@ -25,6 +25,8 @@ TRAINING_PAGES = 1500
 
 #: Elements that never show text, and those that have no content.
 HIDDEN = frozenset("script style template noscript head title svg iframe object canvas select textarea".split())
+#: Elements that can stand in a head; any other one ends it.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 #: Elements that begin a block, by kind.
@@ -90,6 +92,7 @@ class Page(HTMLParser):
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []
+        #: Open elements from the outermost hidden one on.
         self.hidden: list[str] = []
         self.links = 0
         self.pieces: list[str] = []
@@ -116,7 +119,9 @@ class Page(HTMLParser):
                 self.nodes[node][3] = len(self.nodes)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in HIDDEN:
+        if "head" in self.hidden and (tag == "body" or self.hidden[-1] == "head" and tag not in IN_HEAD):
+            del self.hidden[self.hidden.index("head") :]
+        if (self.hidden or tag in HIDDEN) and tag not in VOID:
             self.hidden.append(tag)
         if self.hidden or tag in VOID:
             if tag == "br":
@@ -143,17 +148,23 @@ class Page(HTMLParser):
         self.open.append((tag, self._node(KINDS[tag], names)))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag) :]
+        if tag in self.hidden:
+            while self.hidden.pop() != tag:
+                pass
             return
         depth = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+        if self.hidden:
+            if depth is None:
+                return
+            self.hidden.clear()  # left open inside an element that ends here
         if tag in KINDS:
             self.end_block()
         if depth is not None:
             self._leave(depth)
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and self.hidden[-1] == "head" and data.strip():
+            self.hidden.pop()
         if not self.hidden:
             self.pieces.append(data)
             self.linked += len(data) if self.links > 0 else 0

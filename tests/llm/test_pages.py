@@ -35,6 +35,21 @@ def test_pages(spark):
     assert found[5] == "The & title\nFirst line, with bold words.\nSec"
 
 
+def test_hidden_elements_left_open():
+    whole = list(parse_page(PAGE).texts.values())
+    assert "First line, with bold words." in whole
+    for html in (
+        PAGE.replace("</head>", ""),
+        PAGE.replace("</head><body>", ""),
+        PAGE.replace("</head>", "<noscript><link>"),
+        PAGE.replace("<article>", "<div><object data=a><div>no</div>no</div><article>"),
+        PAGE.replace("<article>", "<div><p><canvas>no</div><article>"),
+        PAGE.replace("<article>", "<svg><g><svg><text>no</text></svg><text>no</text></g></svg><article>"),
+    ):
+        assert list(parse_page(html).texts.values()) == whole, html
+    assert list(parse_page("<head><title>T</title>Words <b>only</b>").texts.values()) == ["Words only"]
+
+
 def test_unseen_layouts():
     wrong = blocks = 0
     for seed in range(10_000, 10_200):
