@@ -28,8 +28,13 @@ def with_length(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rejects documents without letters or with no clear language."""
+    """Rejects documents without letters or with no clear language.
+
+    Where no document tells its language, none can be learned, and every text with letters stays.
+    """
     model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(identify("text", model)["score"] >= MIN_LANGUAGE_SCORE)
 
 

@@ -24,6 +24,12 @@ def test_odd_rows(spark):
             stage(spark, rows_left, "").collect()
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "the quiet river", None, "a", 15), (2, "élan", None, "a", 4), (3, "12 -", None, "a", 4), (4, None, None, "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
+
+
 def test_run(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.count() > 200 and packed.where("length > 4096").count() == 0
