@@ -9,16 +9,12 @@ shuffled together and cut, but any shard can find its own quotas by walking down
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from snaplog.session import materialize
 from snaplog.sources.tables import read_table
@@ -97,8 +93,8 @@ def mixed_appearances(
 
     Returns a row per appearance, and one with ``taken`` 0 for a document that has none: ``doc_id``,
     ``source``, ``doc_row`` (tells rows apart, also repeated ones), ``content`` (a hash of the text),
-    ``size``, ``source_size``, ``target`` (words), ``repeat`` (from 0), ``taken`` (words from the
-    document's start; less than ``size`` only where the source's target is reached), ``shard`` and
+    ``size``, ``source_size``, ``target`` (words), ``repeat`` (from 0), ``taken`` (words that
+    count towards the target; less than ``size`` only where the target ends inside the document), ``shard`` and
     ``shard_order`` (sort a shard by it).  Null and empty texts have size 0 and never appear.  Equal
     input rows give equal output in every run.  Only one row per source passes through the driver.
     """
@@ -169,44 +165,31 @@ def mixed_appearances(
     )
 
 
-@F.arrow_udf(StringType())
-def first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
-    """Each text up to the end of its n-th word (n of 1 or more); null stays null."""
-    word = re.compile(WORD)
-    out = []
-    for text, n in zip(texts.to_pylist(), counts.to_pylist()):
-        last = None if text is None else next(islice(word.finditer(text), n - 1, None), None)
-        out.append(text if last is None else text[: last.end()])
-    return pa.array(out, pa.string())
-
-
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mix itself: ``docs`` with each row as often as it is taken, one output shard to a partition.
 
-    Shards are in random order inside.  A document is cut after the words it is taken for.  ``options``
-    are those of ``mixed_appearances``.  Rows without words are never taken.
+    Shards are in random order inside.  Documents are always whole, so a source may pass its target by
+    less than one document.  ``options`` are those of ``mixed_appearances``.  Rows without words are
+    never taken.
     """
     taken = materialize(mixed_appearances(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options).where("taken > 0"))
     draws = taken.select(
-        F.col("doc_id").alias("_id"), F.col("content").alias("_content"), F.when(F.col("taken") < F.col("size"), F.col("taken")).alias("_words"),
-        F.col("shard").alias("_shard"), F.col("shard_order").alias("_order"),
+        F.col("doc_id").alias("_id"), F.col("content").alias("_content"), F.col("shard").alias("_shard"), F.col("shard_order").alias("_order")
     )
     repeated = taken.select("doc_id", "content", "doc_row").distinct().groupBy("doc_id", "content").count().where("count > 1")
     rows = docs if repeated.isEmpty() else docs.dropDuplicates([id_col, text_col, source_col])
     same = rows[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(rows[text_col]) == F.col("_content"))
-    cut = F.col("_words").isNotNull()
     shards = (taken.agg(F.max("shard")).first()[0] or 0) + 1
     return (
         rows.join(draws, same)
         .repartitionById(shards, F.col("_shard").cast("int"))
         .sortWithinPartitions("_order")
-        .withColumn(text_col, F.coalesce(first_words(F.when(cut, F.col(text_col)), F.coalesce("_words", F.lit(1))), F.col(text_col)))
-        .drop("_id", "_content", "_words", "_shard", "_order")
+        .drop("_id", "_content", "_shard", "_order")
     )
 
 
 def documents_in_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document the mix takes, with its source's size and target."""
+    """How many words of each document count towards its source's target, with the source's size and target."""
     appearances = mixed_appearances(read_table(spark, tables_dir, "documents"))
     return (
         appearances.groupBy("doc_id", "source", "doc_row", "content", "size", "source_size", "target")

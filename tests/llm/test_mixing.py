@@ -1,9 +1,8 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from snaplog.llm import mixing
-from snaplog.llm.mixing import documents_in_mix, first_words, mixed_appearances, share_targets, shard_quotas
+from snaplog.llm.mixing import documents_in_mix, mix_documents, mixed_appearances, share_targets, shard_quotas
 
 
 def test_targets_stop_at_twice_the_size():
@@ -54,9 +53,15 @@ def test_no_documents(spark):
     assert mixed_appearances(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 
 
-def test_first_words(spark):
-    row = spark.range(1).select(first_words(F.lit("  a\tb c "), F.lit(2)), first_words(F.lit("a b"), F.lit(9)), first_words(F.lit(None).cast("string"), F.lit(1)))
-    assert tuple(row.first()) == ("  a\tb", "a b", None)
+def test_documents_stay_whole(spark):
+    texts = {i: " ".join(f"w{i}" for _ in range(40 + i)) for i in range(30)}
+    docs = spark.createDataFrame([(i, t, f"s{i % 3}") for i, t in texts.items()], "doc_id long, text string, source string")
+    counted = mixed_appearances(docs).where("taken > 0").toPandas()
+    assert (counted.taken < counted["size"]).any()
+    mix = mix_documents(docs).toPandas()
+    assert sorted(mix.doc_id) == sorted(counted.doc_id)
+    assert all(texts[i] == text for i, text in zip(mix.doc_id, mix.text))
+    assert mix.doc_id.value_counts().max() <= 2
 
 
 def test_corpus_mix(spark, sf0001):
