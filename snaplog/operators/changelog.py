@@ -80,6 +80,32 @@ def change_log(
     )
 
 
+def log_corrections(states: DataFrame, keys: Sequence[str], tracked: Sequence[str], ts: str = "t") -> DataFrame:
+    """How a change log must change when daily states are added to it, or taken back out.
+
+    ``states`` has ``keys, _period, <ts>, tracked`` and two flags: ``before`` if the row counted when
+    the log was made, ``after`` if it counts now.  Several rows of a key and period stand for the
+    greatest of them, as in :func:`latest_per_period`.  Only keys with new or withdrawn states need to be
+    given, but with all their periods from the state before the first of these on.
+
+    Returns the periods whose log row appears, changes or vanishes: ``keys, _period, logged, <ts>,
+    tracked``, with ``logged`` false for a row to remove.
+    """
+    state = F.struct(F.col(ts).alias(ts), *tracked)
+    newest = [F.max(F.when(F.col(flag), state)).alias(f"_{flag}") for flag in ("before", "after")]
+    periods = states.groupBy(*keys, PERIOD).agg(*newest)
+    earlier = Window.partitionBy(*keys).orderBy(PERIOD).rowsBetween(Window.unboundedPreceding, -1)
+
+    def differs(column: str) -> Column:
+        values = F.struct(*[F.col(f"{column}.{c}").alias(c) for c in tracked])
+        previous = F.last(F.when(F.col(column).isNotNull(), values), ignorenulls=True).over(earlier)
+        return F.col(column).isNotNull() & (previous.isNull() | ~values.eqNullSafe(previous))
+
+    judged = periods.withColumn("_was", differs("_before")).withColumn("logged", differs("_after"))
+    changed = (F.col("_was") != F.col("logged")) | (F.col("logged") & ~F.col("_before").eqNullSafe(F.col("_after")))
+    return judged.where(changed).select(*keys, PERIOD, "logged", *[F.col(f"_after.{c}").alias(c) for c in (ts, *tracked)])
+
+
 def latest_state(log: DataFrame, keys: Sequence[str], ts: str = "ingest_timestamp") -> DataFrame:
     """Each key's newest log row (its current state), via a partial top-1 aggregate."""
     others = [c for c in log.columns if c not in keys and c != ts]

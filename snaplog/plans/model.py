@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from snaplog.functions.time import check_granularity, parse_observation_time
 from snaplog.operators.changelog import change_log
-from snaplog.operators.ids import KeyedIds, dense_ids
+from snaplog.operators.ids import KeyedIds, columns_as_groups, number_keys
 from snaplog.schemas import (
     PLAYLIST_FEED,
     REFERENCES,
@@ -54,11 +54,6 @@ def usable_feed_rows(feed: DataFrame) -> DataFrame:
     )
 
 
-def dimension_ids(feed: DataFrame, spec: DimensionSpec) -> KeyedIds:
-    """Dense ids for every non-null key of the feed, dropped rows included."""
-    return dense_ids(feed.select(spec.feed_column), spec.feed_column)
-
-
 def dimension_table(ids: KeyedIds, spec: DimensionSpec) -> DataFrame:
     """The published dimension: ``id, source, source_id`` or ``id, name``."""
     cols = [F.col("id")]
@@ -69,8 +64,18 @@ def dimension_table(ids: KeyedIds, spec: DimensionSpec) -> DataFrame:
 
 
 def build_dimensions(feed: DataFrame, specs=PLAYLIST_FEED.dimensions) -> dict[str, KeyedIds]:
-    """Ids per conformed reference column (``playlist_id``, ``user_id``, ...)."""
-    return {spec.conformed: dimension_ids(feed, spec) for spec in specs}
+    """Dense ids per conformed reference column (``playlist_id``, ``user_id``, ...).
+
+    Every non-null key of the feed has one, also those of rows that enter no log.
+    """
+    columns = [spec.feed_column for spec in specs]
+    ids = number_keys(columns_as_groups(feed, columns), columns)
+    return {spec.conformed: ids[spec.feed_column] for spec in specs}
+
+
+def dimension_ids(feed: DataFrame, spec: DimensionSpec) -> KeyedIds:
+    """The ids of one dimension."""
+    return build_dimensions(feed, [spec])[spec.conformed]
 
 
 def resolve(df: DataFrame, ids: Mapping[str, KeyedIds], required=REQUIRED_REFERENCES) -> DataFrame:

@@ -56,6 +56,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for lookups: Spark knows the size of what it reads back.
+
+    A small lookup is then broadcast from the start, and a large one never is.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark) is None:
+        return materialize(df)
+    path = work_dir(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for tables a job writes and reads back.
 
