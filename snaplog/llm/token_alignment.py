@@ -1,7 +1,7 @@
 """Aligning the tokens of two tokenizers, and counting which tokens stand for each other.
 
 Both tokenizers part a text at every space that follows a character other than a space and precedes a
-visible one, so texts are aligned piece by piece, and a worker remembers the pieces it knows.
+visible one, so texts are aligned piece by piece, and each distinct piece of a block only once.
 
 Two tokens are linked where their bytes overlap.  A first pass over the documents collects the distinct
 pairs.  These are dealt out by the first tokenizer's id and numbered by a minimal perfect hash, so that
@@ -15,22 +15,24 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from snaplog.llm.perfect_hash import PerfectHash
+from snaplog.llm.words import WordBlock, text_bytes
 from snaplog.session import materialize
 from snaplog.sources.tables import read_table
 
 #: Text that is aligned in one task at a time, about.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 #: Shares of the pairs, by the first tokenizer's id.
 SHARES = 16
@@ -39,10 +41,15 @@ SHARES = 16
 BLOCKS_AT_ONCE = 1024
 VECTORS_AT_ONCE = 8
 
-#: Pieces of text whose alignment a worker remembers.
-REMEMBERED_PIECES = 400_000
+#: Pieces that are tokenized in one call.
+PIECES_AT_ONCE = 2000
 
-PIECE_BREAK = re.compile(r"(?<=[^ ]) (?=\S)")
+#: How byte-level vocabularies of this kind part a text before merging bytes.
+PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+#: First bytes of characters that may be white space, in any tokenizer's view.
+_MAYBE_BLANK = np.zeros(256, bool)
+_MAYBE_BLANK[[*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 #: A pair of ids is one number: the first id times this, plus the second.
 PAIR_BASE = 1 << 32
@@ -62,8 +69,44 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def text_pieces(texts: pa.Array) -> WordBlock:
+    """Where texts may be cut for both tokenizers; the space at a cut belongs to neither piece."""
+    flat, at = text_bytes(texts)
+    data, rows = flat[at[0] : at[-1]], at - at[0]
+    cuts = np.flatnonzero((data[1:-1] == 0x20) & (data[:-2] != 0x20) & ~_MAYBE_BLANK[data[2:]]) + 1
+    row = np.searchsorted(rows, cuts, "right")
+    cuts = cuts[(cuts > rows[row - 1]) & (cuts < rows[row] - 1)]
+    filled = rows[:-1] < rows[1:]
+    starts = np.sort(np.concatenate([rows[:-1][filled], cuts + 1]))
+    ends = np.sort(np.concatenate([rows[1:][filled], cuts]))
+    return WordBlock(0, len(texts), data, starts, ends, np.searchsorted(starts, rows))
+
+
+@dataclass
+class Aligned:
+    """Distinct pieces of some texts: the groups as text, tokens, groups and links of each, and the links.
+
+    ``pieces`` has each text's pieces, one text after another, and ``at`` the n + 1 offsets of the texts.
+    """
+
+    pieces: np.ndarray
+    at: np.ndarray
+    groups: list[str]
+    sizes: np.ndarray
+    links: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.link_at = np.concatenate([[0], np.cumsum(self.sizes[:, 3])])
+
+    def links_of(self, pieces: np.ndarray) -> np.ndarray:
+        """The links of some pieces, one piece after another."""
+        counts = self.sizes[pieces, 3]
+        before = np.cumsum(counts) - counts
+        return self.links[np.repeat(self.link_at[pieces] - before, counts) + np.arange(counts.sum())]
+
+
 class Aligner:
-    """Aligned pieces of text: of each its groups as text, its sizes, and its links as numbers."""
+    """Aligns texts between a byte-level tokenizer and a SentencePiece model."""
 
     def __init__(self, byte_tokenizer: str, piece_model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -71,72 +114,82 @@ class Aligner:
         self.first.encode_special_tokens = True
         self.second = SentencePieceProcessor(model_file=piece_model)
         to_byte = byte_characters()
-        self.first_bytes = {i: bytes(to_byte.get(c, 0x3F) for c in token) for token, i in self.first.get_vocab().items()}
-        pieces = ((i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size()))
-        self.second_bytes = [
-            bytes([int(p[3:-1], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces
+        vocabulary = sorted((i, token) for token, i in self.first.get_vocab().items())
+        pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
+        self.token_bytes = (
+            [bytes(to_byte.get(c, 0x3F) for c in token) for _, token in vocabulary],
+            [bytes([int(p[3:-1], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)],
+        )
+        self.lengths = [np.array([len(b) for b in own]) for own in self.token_bytes]
+        # The same tokenizer in a quicker form: ids follow the order of the merges.
+        special = self.first.get_added_tokens_decoder()
+        ranks = {own: i for i, own in enumerate(self.token_bytes[0]) if i not in special}
+        self.quick = tiktoken.Encoding("first", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+        # An id as it is written within a group, and at the end of its side of a group.
+        self.written = [
+            np.array([f"{i}{mark}" for i in range(len(own)) for mark in (",", last)], object)
+            for own, last in zip(self.token_bytes, "|;")
         ]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.sizes = np.zeros((0, 4), np.int64)
-        self.links = np.zeros(0, np.int64)
-        self.at = np.zeros(1, np.int64)
-
-    def _align(self, piece: str, a: list[int], b: list[int]) -> tuple[str, tuple[int, int, int, int], list[int]]:
-        """Groups, their text and the links of one piece; a piece that the tokenizers change has none."""
-        first, second = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if not b"".join(first) == b"".join(second) == b" " + piece.encode():
-            return "", (0, 0, 0, 0), []
-        groups, links, i, j, from_i, from_j = [], [], 0, 0, 0, 0
-        a_end, b_end = len(first[0]), len(second[0])
-        while True:
-            links.append(a[i] * PAIR_BASE + b[j])
-            ahead = a_end - b_end
-            if ahead <= 0:
-                i += 1
-            if ahead >= 0:
-                j += 1
-            if ahead == 0:
-                groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-                if i == len(a):
-                    return ";".join(groups), (len(a), len(b), len(groups), len(links)), links
-                from_i, from_j = i, j
-            if ahead <= 0:
-                a_end += len(first[i])
-            if ahead >= 0:
-                b_end += len(second[j])
-
-    def pieces(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each text's pieces, one text after another, and the n + 1 offsets of the texts.
-
-        Null and empty texts, and those that a tokenizer changes, have no pieces.
+
+    def _tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Both tokenizers' ids of a text."""
+        try:
+            first = self.quick.encode_to_numpy(f" {text}", disallowed_special=())
+        except ValueError:  # white space over millions of characters
+            first = self.first.encode(f" {text}", add_special_tokens=False).ids
+        return np.asarray(first, np.int64), np.array(self.second.encode(text), np.int64)
+
+    def _align(self, pieces: list[str], with_groups: bool) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Groups, sizes and links of pieces that may be read as one text.
+
+        A piece that a tokenizer changes has none; it is found by halving.
         """
-        parts = [PIECE_BREAK.split(text) if text else [] for text in texts]
-        new = {piece for part in parts for piece in part if piece not in self.known}
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self._forget()
-            new = {piece for part in parts for piece in part}
-        if new:
-            made = list(new)
-            a = self.first.encode_batch_fast([" " + piece for piece in made], add_special_tokens=False)
-            found = [self._align(piece, x.ids, y) for piece, x, y in zip(made, a, self.second.encode(made, num_threads=1))]
-            self.known.update(zip(made, range(len(self.groups), len(self.groups) + len(made))))
-            self.groups.extend(groups for groups, _, _ in found)
-            self.sizes = np.concatenate([self.sizes, np.array([sizes for _, sizes, _ in found])])
-            self.links = np.concatenate([self.links, *(np.array(links, np.int64) for _, _, links in found)])
-            self.at = np.concatenate([[0], np.cumsum(self.sizes[:, 3])])
-        numbers = [np.array([self.known[piece] for piece in part], np.int64) for part in parts]
-        numbers = [own if self.sizes[own, 0].all() else own[:0] for own in numbers]
-        return np.concatenate([np.zeros(0, np.int64), *numbers]), np.cumsum([0, *map(len, numbers)])
-
-    def links_of(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The links of some pieces, one piece after another, and the n + 1 offsets of the pieces."""
-        counts = self.sizes[pieces, 3]
-        at = np.concatenate([[0], np.cumsum(counts)])
-        return self.links[np.repeat(self.at[pieces] - at[:-1], counts) + np.arange(at[-1])], at
+        text = " ".join(pieces)
+        ids = self._tokens(text)
+        whole = f" {text}".encode()
+        if any(b"".join([own[i] for i in x.tolist()]) != whole for own, x in zip(self.token_bytes, ids)):
+            if len(pieces) == 1:
+                return [""], np.zeros((1, 4), np.int64), np.zeros(0, np.int64)
+            half = len(pieces) // 2
+            parts = [self._align(part, with_groups) for part in (pieces[:half], pieces[half:])]
+            return parts[0][0] + parts[1][0], *(np.concatenate([x, y]) for x, y in zip(parts[0][1:], parts[1][1:]))
+        token_ends = [np.cumsum(lengths[x]) for lengths, x in zip(self.lengths, ids)]
+        # Between two neighbouring ends of either side lies one link.
+        link_ends, group_ends = np.union1d(*token_ends), np.intersect1d(*token_ends, assume_unique=True)
+        links = [x[np.searchsorted(ends, link_ends)] for x, ends in zip(ids, token_ends)]
+        piece_ends = np.cumsum([len(piece.encode()) + 1 for piece in pieces])
+        counts = [np.diff(np.searchsorted(ends, piece_ends, "right"), prepend=0) for ends in (*token_ends, group_ends, link_ends)]
+        groups = self._write(ids, token_ends, group_ends, piece_ends) if with_groups else []
+        return groups, np.stack(counts, axis=1), links[0] * PAIR_BASE + links[1]
+
+    def _write(self, ids: tuple[np.ndarray, np.ndarray], token_ends: list[np.ndarray], group_ends: np.ndarray, piece_ends: np.ndarray) -> list[str]:
+        """Each piece's groups as ``a1,a2|b1;a3|b2;``."""
+        group = np.concatenate([np.searchsorted(group_ends, ends) for ends in token_ends])
+        last = [np.isin(ends, group_ends, assume_unique=True) for ends in token_ends]
+        tokens = np.concatenate([own[2 * x + end] for own, x, end in zip(self.written, ids, last)])
+        order = np.argsort(group, kind="stable")
+        tokens, at = tokens[order].tolist(), np.searchsorted(group_ends[group[order]], piece_ends, "right")
+        return ["".join(tokens[a:b]) for a, b in zip([0, *at], at)]
+
+    def align(self, texts: pa.Array, with_groups: bool = True) -> Aligned:
+        """Align texts.  Null and empty texts, and those that a tokenizer changes, have no pieces."""
+        block = text_pieces(texts)
+        _, first, pieces = np.unique(block.hashes(fold_case=False), return_index=True, return_inverse=True)
+        starts, ends = block.starts[first], block.ends[first]
+        alone = (block.data[ends - 1] == 0x20) | _MAYBE_BLANK[block.data[starts]]
+        order = np.argsort(~alone, kind="stable")
+        data, runs = block.data.tobytes(), [*range(alone.sum()), *range(alone.sum(), len(order), PIECES_AT_ONCE), len(order)]
+        found = [([], np.zeros((0, 4), np.int64), np.zeros(0, np.int64))]
+        for a, b in zip(runs[:-1], runs[1:]):
+            found.append(self._align([data[starts[i] : ends[i]].decode() for i in order[a:b]], with_groups))
+        groups, sizes, links = zip(*found)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        sizes, pieces = np.concatenate(sizes), place[pieces]
+        row = np.repeat(np.arange(len(texts)), np.diff(block.row_at))
+        changed = np.bincount(row, sizes[pieces, 0] == 0, len(texts)) > 0
+        at = np.concatenate([[0], np.cumsum(np.diff(block.row_at) * ~changed)])
+        return Aligned(pieces[~changed[row]], at, [text for own in groups for text in own], sizes, np.concatenate(links))
 
 
 aligner = cache(Aligner)
@@ -153,11 +206,8 @@ def _numbers(table: pa.Table, column: str) -> np.ndarray:
 
 def distinct_pairs(table: pa.Table, tokenizers: tuple[str, str]) -> pa.Table:
     """The linked pairs of a block of documents and how many of these hold each, in shares."""
-    model = aligner(*tokenizers)
-    pieces, at = model.pieces(table["text"].to_pylist())
-    pairs = []
-    for a, b in zip(at[:-1], at[1:]):
-        pairs.append(np.unique(model.links_of(np.unique(pieces[a:b]))[0]))
+    found = aligner(*tokenizers).align(table["text"].combine_chunks(), with_groups=False)
+    pairs = [np.unique(found.links_of(np.unique(found.pieces[a:b]))) for a, b in zip(found.at[:-1], found.at[1:])]
     pairs, docs = np.unique(np.concatenate(pairs), return_counts=True)
     share = pairs // PAIR_BASE % SHARES
     order = np.argsort(share, kind="stable")
@@ -223,18 +273,15 @@ def look_up(blocks: pa.Table, hashes: pa.Table) -> pa.Table:
 
 def measure(docs: pa.Table, counts: pa.Table, tokenizers: tuple[str, str]) -> pa.Table:
     """The alignment of each document of a block, given the counts of the block's pairs."""
-    model = aligner(*tokenizers)
-    pieces, at = model.pieces(docs["text"].to_pylist())
+    found = aligner(*tokenizers).align(docs["text"].combine_chunks())
     pairs = _numbers(counts, "pairs")
     order = np.argsort(pairs)
-    used, piece = np.unique(pieces, return_inverse=True)
-    links, link_at = model.links_of(used)
-    found = order[np.searchsorted(pairs, links, sorter=order)]
-    by_link = [_numbers(counts, c)[found].astype(np.int64) for c in ("best", "docs")]
-    sums = [np.diff(np.concatenate([[0], np.cumsum(v)])[link_at])[piece] for v in by_link]
-    per_piece = [*model.sizes[pieces].T, *sums]
-    columns = [np.diff(np.concatenate([[0], np.cumsum(v)])[at]) for v in per_piece]
-    groups = [";".join([model.groups[i] for i in pieces[a:b]]) for a, b in zip(at[:-1], at[1:])]
+    # Pieces of texts that a tokenizer changes have links without a count, which nothing uses.
+    place = order[np.minimum(np.searchsorted(pairs, found.links, sorter=order), len(pairs) - 1)] if len(pairs) else []
+    by_link = [_numbers(counts, c)[place].astype(np.int64) if len(pairs) else np.zeros(len(found.links), np.int64) for c in ("best", "docs")]
+    sums = [np.diff(np.concatenate([[0], np.cumsum(v)])[found.link_at]) for v in by_link]
+    columns = [np.diff(np.concatenate([[0], np.cumsum(v[found.pieces])])[found.at]) for v in (*found.sizes.T, *sums)]
+    groups = ["".join([found.groups[i] for i in found.pieces[a:b]])[:-1] for a, b in zip(found.at[:-1], found.at[1:])]
     digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups]
     return pa.Table.from_arrays([docs["id"], *map(pa.array, columns), pa.array(digests)], ["id", *MEASURES, "groups_sha256"])
 
@@ -256,7 +303,7 @@ def align_tokenizers(
     ``a1,a2|b1;a3|b2,b3``.  Null and empty texts, and those whose bytes a tokenizer changes, have no
     tokens: zeros and an empty digest.  Repeated rows count as documents of their own.  Other columns
     are left out.  Both files must be readable by all workers; by default they are byte_bpe_50k.json
-    and piece_bpe_32k.model in TOKENIZER_DIR.
+    and piece_bpe_32k.model in TOKENIZER_DIR.  A's ids must follow the order of its merges.
     """
     tokenizers = tuple(
         given or os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,6 +25,7 @@ ROWS = [
     (6, "a space that isn't one: ▁ so no tokens", ""),
     (7, "long" * 20_000, ""),
     (8, "word " * 20_000, ""),
+    (9, "gap" + " " * 1_500_000 + "gap", ""),
     (1, "The cat sat on the mat. The cat sat.", "kept out"),
     (None, "no id, the cat", ""),
 ]
@@ -93,7 +95,7 @@ def expected(texts):
 
 @pytest.mark.parametrize("at_once", [1024, 2])
 def test_alignment_matches_the_definition(spark, monkeypatch, at_once):
-    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 8 << 20 if at_once > 2 else 10_000)
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 4 << 20 if at_once > 2 else 10_000)
     monkeypatch.setattr(token_alignment, "BLOCKS_AT_ONCE", at_once)
     monkeypatch.setattr(token_alignment, "VECTORS_AT_ONCE", 3)
     docs = spark.createDataFrame(ROWS, "doc_id long, text string, block string")
@@ -112,11 +114,14 @@ def test_nothing_to_align(spark):
 def test_piecewise_equals_whole(text):
     folder = os.environ["TOKENIZER_DIR"]
     model = token_alignment.aligner(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
-    pieces, _ = model.pieces([text])
+    found = model.align(pa.array([text, None, text]))
     a, b, groups, links = whole_alignment(text)
-    assert model.sizes[pieces].sum(axis=0).tolist() == [len(a), len(b), len(groups), len(links)]
-    assert [(x // 2**32, x % 2**32) for x in model.links_of(pieces)[0].tolist()] == links
-    assert ";".join(model.groups[p] for p in pieces) == ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
+    pieces = found.pieces[: found.at[1]]
+    assert found.at[1] == found.at[2] == len(found.pieces) - len(pieces)
+    assert found.sizes[pieces].sum(axis=0).tolist() == [len(a), len(b), len(groups), len(links)]
+    assert [(x // 2**32, x % 2**32) for x in found.links_of(pieces).tolist()] == links
+    written = "".join(f"{','.join(map(str, x))}|{','.join(map(str, y))};" for x, y in groups)
+    assert "".join(found.groups[p] for p in pieces) == written
 
 
 def test_byte_characters():
