@@ -8,6 +8,8 @@ impossible date such as February 30 -- has no time.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,18 @@ def parse_observation_time(text: str | Column) -> Column:
     return F.when(c.rlike(ISO_NTZ_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def observed_between(text: str, start: dt.datetime, end: dt.datetime) -> Column:
+    """Whether a column's text is an accepted time from ``start`` to before ``end``.
+
+    An accepted text begins with its date, so the range also holds for the text itself, where it
+    reaches the Parquet scan and skips what can't match.
+    """
+    after = (end - dt.timedelta(microseconds=1)).date() + dt.timedelta(days=1)
+    t = parse_observation_time(text)
+    in_text = (F.col(text) >= F.lit(str(start.date()))) & (F.col(text) < F.lit(str(after)))
+    return in_text & (t >= F.lit(start).cast("timestamp_ntz")) & (t < F.lit(end).cast("timestamp_ntz"))
+
+
 def check_granularity(granularity: str) -> str:
     if granularity not in GRANULARITIES:
         raise ValueError(f"unsupported granularity {granularity!r}; use one of {GRANULARITIES}")

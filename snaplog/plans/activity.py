@@ -8,10 +8,12 @@ one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaplog.functions.time import parse_observation_time
+from snaplog.functions.time import observed_between, parse_observation_time
 from snaplog.operators.quality import union_all
 from snaplog.plans import model
 from snaplog.schemas import SNAPSHOT_COLUMNS
@@ -157,10 +159,9 @@ def time_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def day_slice(spark: SparkSession, tables_dir: str, start: str = "2025-03-17 00:00:00") -> DataFrame:
     """Feed rows observed in ``[start, start + 1 day)``, with the parsed time ``ts``."""
-    feed = read_snapshots(spark, tables_dir)
-    lo = F.lit(start).cast("timestamp_ntz")
-    ts = parse_observation_time("timestp")
-    return feed.withColumn("ts", ts).where((F.col("ts") >= lo) & (F.col("ts") < lo + F.expr("INTERVAL 1 DAY")))
+    first = dt.datetime.fromisoformat(start)
+    feed = read_snapshots(spark, tables_dir).where(observed_between("timestp", first, first + dt.timedelta(days=1)))
+    return feed.withColumn("ts", parse_observation_time("timestp"))
 
 
 def crawl_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,3 +29,8 @@ def test_daily_winner_is_reduced_before_the_shuffle(spark, sf0001, job):
 def test_reports_read_only_needed_columns(spark, sf0001):
     plan = plan_text(activity.video_playlist_reach(spark, sf0001))
     assert "title" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_day_slice_reaches_the_scan(spark, sf0001):
+    plan = plan_text(activity.day_slice(spark, sf0001))
+    assert "GreaterThanOrEqual(timestp,2025-03-17), LessThan(timestp,2025-03-18)" in plan
