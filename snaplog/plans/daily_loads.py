@@ -17,7 +17,8 @@ Three kinds of tables result, each made of parts that loads have written (see
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -145,28 +146,37 @@ def load_feed(spark: SparkSession, root: str, load_id: str, feed: DataFrame) ->
         return before
     load = Load(spark, root, load_id, before)
     ids, rows = _add_keys(load, feed), model.usable_rows(feed)
-    stale = []
-    for spec in LOGS:
-        kinds, daily, last = _state_columns(spec), f"daily_{spec.table}", f"last_{spec.table}"
-        new = load.write(latest_per_period(rows, spec.keys, spec.tracked), daily, PERIOD)
-        if new is None:
-            continue
-        known, folded = before.of(daily), before.of(last)
-        if folded and new.first_day <= folded[0].last_day:
-            stale.append(last)
-            folded = ()
-        earlier = load.read(known, kinds)
-        if folded:
-            until = folded[0].last_day
-            still_open = load.read((p for p in known if p.last_day > until), kinds).where(F.col(PERIOD) > F.lit(until))
-            earlier = load.read(folded, kinds).unionByName(still_open)
-        added = load.read([new], kinds)
-        states = earlier.withColumn("before", F.lit(True)).unionByName(added.withColumn("before", F.lit(False)))
-        _write_corrections(load, spec, added, states.withColumn("after", F.lit(True)), ids)
+    stale = _for_each_log(lambda spec: _load_log(load, spec, rows, ids))
     after = Version(before.number + 1, (*before.loads, load_id), (*before.without(stale), *load.written))
     return _commit(load, after)
 
 
+def _for_each_log(write: Callable[[LogSpec], object]) -> list:
+    """Work on all logs at once: each alone seldom fills a cluster.  Returns what is not None."""
+    with ThreadPoolExecutor(len(LOGS)) as pool:
+        return [result for result in pool.map(write, LOGS) if result is not None]
+
+
+def _load_log(load: Load, spec: LogSpec, rows: DataFrame, ids: Mapping[str, KeyedIds]) -> str | None:
+    """Write a load's daily states and log corrections; names the folded states if they no longer hold."""
+    kinds, daily, last = _state_columns(spec), f"daily_{spec.table}", f"last_{spec.table}"
+    new = load.write(latest_per_period(rows, spec.keys, spec.tracked), daily, PERIOD)
+    if new is None:
+        return None
+    known, folded = load.before.of(daily), load.before.of(last)
+    reaches_back = bool(folded) and new.first_day <= folded[0].last_day
+    if folded and not reaches_back:
+        until = folded[0].last_day
+        still_open = load.read((p for p in known if p.last_day > until), kinds).where(F.col(PERIOD) > F.lit(until))
+        earlier = load.read(folded, kinds).unionByName(still_open)
+    else:
+        earlier = load.read(known, kinds)
+    added = load.read([new], kinds)
+    states = earlier.withColumn("before", F.lit(True)).unionByName(added.withColumn("before", F.lit(False)))
+    _write_corrections(load, spec, added, states.withColumn("after", F.lit(True)), ids)
+    return last if reaches_back else None
+
+
 def withdraw(spark: SparkSession, root: str, load_id: str) -> Version:
     """Take a load's rows back out of the logs; one that doesn't count changes nothing.
 
@@ -177,15 +187,18 @@ def withdraw(spark: SparkSession, root: str, load_id: str) -> Version:
     if load_id not in before.loads:
         return before
     load = Load(spark, root, f"without-{load_id}", before)
-    ids, dropped = _lookups(load), []
-    for spec in LOGS:
-        kinds, daily = _state_columns(spec), f"daily_{spec.table}"
-        own = [part for part in before.of(daily) if part.load_id == load_id]
-        others = [part for part in before.of(daily) if part.load_id != load_id]
-        dropped += [*own, *before.of(f"last_{spec.table}")]
+    ids = _lookups(load)
+
+    def take_out(spec: LogSpec) -> list[Part]:
+        kinds, states = _state_columns(spec), before.of(f"daily_{spec.table}")
+        own = [part for part in states if part.load_id == load_id]
         withdrawn = load.read(own, kinds)
-        states = load.read(others, kinds).withColumn("after", F.lit(True)).unionByName(withdrawn.withColumn("after", F.lit(False)))
-        _write_corrections(load, spec, withdrawn, states.withColumn("before", F.lit(True)), ids)
+        others = load.read((part for part in states if part.load_id != load_id), kinds)
+        flagged = others.withColumn("after", F.lit(True)).unionByName(withdrawn.withColumn("after", F.lit(False)))
+        _write_corrections(load, spec, withdrawn, flagged.withColumn("before", F.lit(True)), ids)
+        return [*own, *before.of(f"last_{spec.table}")]
+
+    dropped = sum(_for_each_log(take_out), [])
     parts = [part for part in before.parts if part not in dropped]
     return _commit(load, Version(before.number + 1, tuple(x for x in before.loads if x != load_id), (*parts, *load.written)))
 

@@ -262,6 +262,9 @@ def diff_day_against_state(spark: SparkSession, tables_dir: str, day: str = "202
     return model.resolve(out, _playlist_ids(feed))
 
 
+#: Days of log rows after which the current state of all playlists is stored anew.
+FOLD_DAYS = 7
+
 STORED_LOG = "playlist_id string, ingest_timestamp timestamp_ntz, plays bigint"
 
 
@@ -278,23 +281,25 @@ def daily_totals(rows: DataFrame) -> DataFrame:
 def append_day(store_dir: str, spark: SparkSession, daily: DataFrame, day: dt.date) -> None:
     """Append one day's changed rows to a stored play-total log; ``daily`` has each playlist's state by ``day``.
 
-    The store holds the log partitioned by ``day`` and, per appended day, a
-    snapshot of each playlist's newest logged row (``state``, partitioned by
-    ``as_of``).  Day ``d`` is diffed against the newest snapshot before ``d``
-    -- not the whole log -- and both its log partition and its snapshot are
-    replaced, so rerunning a day, or restarting in the middle of one, leaves
+    The store holds the log partitioned by ``day`` and, every FOLD_DAYS, each playlist's newest logged
+    row (``state``, partitioned by ``as_of``).  Day ``d`` is compared with the newest such state before
+    ``d`` and the few log days since, so that only what the day changes is read in full and written.
+    Its log partition is replaced, so rerunning a day, or restarting in the middle of one, leaves
     exactly one copy of its rows.
     """
     state_dir, log_dir = f"{store_dir}/state", f"{store_dir}/log"
-    snapshots = spark.read.schema(f"{STORED_LOG}, as_of date").parquet(state_dir)
-    # One value per stored day.
-    earlier = [r[0] for r in snapshots.select("as_of").distinct().collect() if r[0] < day]
-    state = snapshots.where(F.col("as_of") == F.lit(max(earlier, default=None))).drop("as_of")
+    folded = spark.read.schema(f"{STORED_LOG}, as_of date").parquet(state_dir)
+    # One value per folded state.
+    since = max((r[0] for r in folded.select("as_of").distinct().collect() if r[0] < day), default=None)
+    recent = spark.read.schema(f"{STORED_LOG}, day date").parquet(log_dir)
+    recent = recent.where((F.col("day") > F.lit(since)) & (F.col("day") < F.lit(day)))
+    state = latest_state(folded.where(F.col("as_of") == F.lit(since)).drop("as_of").unionByName(recent.drop("day")), ["playlist_id"])
     batch = daily.where(F.col("day") == F.lit(day)).select("playlist_id", "ingest_timestamp", "plays")
     delta = materialize(diff_against_state(batch, state, ["playlist_id"], ["plays"]))
+    if (day - since).days >= FOLD_DAYS:
+        after = latest_state(state.unionByName(delta), ["playlist_id"])
+        _write_partition(after.withColumn("as_of", F.lit(day)), state_dir, "as_of")
     _write_partition(delta.withColumn("day", F.to_date("ingest_timestamp")), log_dir, "day")
-    after = latest_state(state.unionByName(delta), ["playlist_id"])
-    _write_partition(materialize(after).withColumn("as_of", F.lit(day)), state_dir, "as_of")
 
 
 def append_days_to_log(spark: SparkSession, tables_dir: str, start: str = "2025-03-24",
