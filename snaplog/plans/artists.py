@@ -18,8 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplog.functions.text import canonical_name
+from snaplog.operators.changelog import change_log
 from snaplog.operators.components import connected_components
-from snaplog.sources.tables import read_snapshots
+from snaplog.plans import model
+from snaplog.plans.incremental import STORED_DIMENSIONS, assign_new_ids, stored_rows
+from snaplog.schemas import MEDIA_ITEM_METADATA_LOG
+from snaplog.session import store, work_dir
+from snaplog.sources.tables import read_snapshots, read_table
+from snaplog.sources.warehouse import load_tables, newest_version, read_warehouse_table
 
 
 def deletions(names: DataFrame, min_length: int) -> DataFrame:
@@ -61,3 +67,35 @@ def artist_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of the feed's artist spellings (canonical form or edit distance 1, 8+ code points)."""
     feed = read_snapshots(spark, tables_dir)
     return cluster_names(feed.select(F.col("artist_name").alias("name")))
+
+
+def merged_artists(artists: DataFrame) -> dict[str, DataFrame]:
+    """Merge the spellings among stored artists ``(id, name)``; each group keeps its least id.
+
+    ``artists`` has one row for each group, named as that id was; ``artist_spellings`` has every name
+    with the id it now stands for.
+    """
+    groups = cluster_names(artists).select(F.col("artist_name").alias("name"), "cluster")
+    grouped = store(artists.join(groups, "name"))
+    kept = grouped.groupBy("cluster").agg(F.min("id").alias("id"), F.min_by("name", "id").alias("name"))
+    spellings = grouped.select("name", "cluster").distinct().join(kept.select("cluster", F.col("id").alias("artist_id")), "cluster")
+    return {"artists": kept.select("id", "name"), "artist_spellings": spellings.select("name", "artist_id")}
+
+
+def merge_artist_spellings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the spellings of stored and new artists, and rebuild the video metadata log with the merged ids.
+
+    Names are merged before days are compared, so a day on which only the artist's spelling changed is
+    not logged.  The merged artists are committed to a warehouse at ``root``; a rerun there keeps them.
+    """
+    root, load_id = root or work_dir(spark, "merged-artists"), "merged-artists"
+    feed, dim = read_snapshots(spark, tables_dir), STORED_DIMENSIONS[-1]
+    if load_id not in newest_version(spark, root).loads:
+        stored = read_table(spark, tables_dir, dim.table).select("id", "name")
+        artists = stored.unionByName(stored_rows(assign_new_ids(feed, stored, dim), dim))
+        load_tables(spark, root, load_id, merged_artists(artists), ["artists", "artist_spellings"])
+    spellings = read_warehouse_table(spark, root, "artist_spellings").withColumnRenamed("artist_id", "merged_id")
+    rows = model.usable_rows(feed).withColumnRenamed("artist_id", "name").join(spellings, "name", "left")
+    spec = MEDIA_ITEM_METADATA_LOG
+    log = change_log(rows.withColumnRenamed("merged_id", "artist_id"), spec.keys, spec.tracked)
+    return log.withColumnRenamed("media_item_id", "video_id")

@@ -12,17 +12,43 @@ from snaplog.plans.matching import match_isrc_normalized
 from snaplog.sources.tables import read_snapshots, read_table
 
 
+def current_credits(feed: DataFrame) -> DataFrame:
+    """(video_id, artist_name): the credit of each video's newest row, as an exact string; none if that is null."""
+    timed = with_time(feed).where(F.col("video_id").isNotNull() & F.col("t").isNotNull())
+    newest = timed.groupBy("video_id").agg(F.max(F.struct("t", "artist_name")).alias("newest"))
+    return newest.select("video_id", "newest.artist_name").where("artist_name is not null")
+
+
 def artist_reach_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per artist, how many playlists and videos carry the artist right now.
+    """Per artist, how many playlists and videos carry the artist right now."""
+    feed = read_snapshots(spark, tables_dir)
+    return current_members(feed).join(current_credits(feed), "video_id").groupBy("artist_name").agg(
+        F.countDistinct("playlist_id").alias("playlists"), F.countDistinct("video_id").alias("videos"))
+
+
+def seen_days(listed: DataFrame) -> DataFrame:
+    """(playlist_id, day, number, next_day): the days on which each playlist was seen, numbered in order."""
+    seen = Window.partitionBy("playlist_id").orderBy("day")
+    return listed.select("playlist_id", "day").distinct().select(
+        "playlist_id", "day", F.row_number().over(seen).alias("number"), F.lead("day").over(seen).alias("next_day"))
 
-    A video's artist is the credit of its newest row, as an exact string.
+
+def daily_artist_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artists that enter or leave a playlist on each day it was seen.
+
+    A playlist carries an artist while it lists any of the artist's videos, so an artist whose videos
+    replace each other neither enters nor leaves.
     """
     feed = read_snapshots(spark, tables_dir)
-    timed = with_time(feed).where(F.col("video_id").isNotNull() & F.col("t").isNotNull())
-    newest = timed.groupBy("video_id").agg(F.max(F.struct("t", "artist_name")).alias("newest"))
-    credits = newest.select("video_id", "newest.artist_name").where("artist_name is not null")
-    return current_members(feed).join(credits, "video_id").groupBy("artist_name").agg(
-        F.countDistinct("playlist_id").alias("playlists"), F.countDistinct("video_id").alias("videos"))
+    listed = model.usable_feed_rows(feed).select("playlist_id", F.to_date("t").alias("day"), "video_id").distinct()
+    carried = listed.join(current_credits(feed), "video_id").select("playlist_id", "day", "artist_name").distinct()
+    artist = Window.partitionBy("playlist_id", "artist_name").orderBy("number")
+    number, before, after = F.col("number"), F.lag("number", 1, 0).over(artist), F.lead("number").over(artist)
+    entered = F.when((number > 1) & (before != number - 1), F.struct("day", F.lit("entered").alias("change")))
+    left = F.when(F.col("next_day").isNotNull() & ~after.eqNullSafe(number + 1), F.struct(F.col("next_day").alias("day"), F.lit("left").alias("change")))
+    changes = carried.join(seen_days(listed), ["playlist_id", "day"]).select("playlist_id", "artist_name", F.array(entered, left).alias("changes"))
+    return changes.select("playlist_id", "artist_name", F.explode(F.array_compact("changes")).alias("c")).select(
+        "playlist_id", "c.day", "artist_name", "c.change")
 
 
 def playlist_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,12 +59,9 @@ def playlist_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = model.usable_feed_rows(read_snapshots(spark, tables_dir)).withColumn("day", F.to_date("t"))
     listed = rows.groupBy("playlist_id", "day", "video_id").agg(F.min("position").alias("position"))
-    seen = Window.partitionBy("playlist_id").orderBy("day")
-    days = listed.select("playlist_id", "day").distinct().select(
-        "playlist_id", "day", F.row_number().over(seen).alias("number"), F.lead("day").over(seen).alias("next_day"))
     video = Window.partitionBy("playlist_id", "video_id").orderBy("number")
     return (
-        listed.join(days, ["playlist_id", "day"])
+        listed.join(seen_days(listed), ["playlist_id", "day"])
         .withColumn("stay", F.col("number") - F.row_number().over(video))
         .groupBy("playlist_id", "video_id", "stay")
         .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.max_by("next_day", "day").alias("removed_on"),
@@ -83,6 +106,17 @@ def recording_reach_by_source(spark: SparkSession, tables_dir: str) -> DataFrame
     return videos.join(tracks, "isrc", "full_outer").select("isrc", *counts)
 
 
+def recording_first_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recording code, when playlists of each source first listed it, and the days by which the feed was ahead."""
+    rows = with_time(read_snapshots(spark, tables_dir)).where("playlist_id is not null and video_id is not null and t is not null")
+    videos = rows.groupBy("video_id").agg(F.min("t").alias("first")).join(match_isrc_normalized(spark, tables_dir), "video_id")
+    crawls = read_table(spark, tables_dir, "spotify_crawls").where("entity_type = 'PLAYLIST' and entity_id is not null and crawled_at is not null")
+    tracks = crawls.select("crawled_at", F.explode("tracks.isrc").alias("isrc")).where("isrc is not null")
+    firsts = videos.groupBy("isrc").agg(F.min("first").alias("youtube_first")).join(
+        tracks.groupBy("isrc").agg(F.min("crawled_at").alias("spotify_first")), "isrc", "full_outer")
+    return firsts.select("isrc", "youtube_first", "spotify_first", F.datediff("spotify_first", "youtube_first").alias("lead_days"))
+
+
 def album_playlist_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per album, how many of its tracks are in playlists right now, and in how many playlists."""
     crawls = read_table(spark, tables_dir, "spotify_crawls")

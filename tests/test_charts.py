@@ -59,6 +59,16 @@ def test_artist_reach_and_top_songs(spark, scratch):
     assert rows(activity.top_songs_by_artist(spark, scratch)) == [("Ann", 1, "vid-x", 2), ("Ann", 2, "vid-y", 1)]
 
 
+def test_artists_enter_and_leave(spark, scratch):
+    stored(spark, scratch, [
+        ("PL-a", "2031-06-02 08:00:00", "vid-x", 1, "Ann"), ("PL-a", "2031-06-02 08:00:00", "vid-b", 1, "Bo"),
+        ("PL-a", "2031-06-04 08:00:00", "vid-y", 1, "Ann"), ("PL-a", "2031-06-05 08:00:00", "vid-n", 1, None),
+        ("PL-a", "2031-06-06 08:00:00", "vid-b", 1, "Bo"), ("PL-a", "2031-06-06 09:00:00", "vid-b", 1, "Bo"),
+    ])
+    assert rows(charts.daily_artist_entries(spark, scratch)) == sorted([
+        ("PL-a", day(4), "Bo", "left"), ("PL-a", day(5), "Ann", "left"), ("PL-a", day(6), "Bo", "entered")], key=str)
+
+
 @pytest.fixture()
 def crawls(spark, scratch):
     def track(key, isrc):
@@ -89,3 +99,7 @@ def test_recordings_of_both_sources(spark, crawls):
     catalogue = [("LOW TIDE!", "marla", "CODE1"), ("low tide", "Marla", "CODE3")]
     spark.createDataFrame(catalogue, "track string, artist string, isrc string").write.parquet(f"{crawls}/catalogue.parquet")
     assert rows(charts.recording_reach_by_source(spark, crawls)) == [("CODE1", 1, 2, 1), ("CODE3", 1, 0, 1)]
+    assert rows(charts.recording_first_listings(spark, crawls)) == [
+        ("CODE1", dt.datetime(2031, 6, 2, 8), dt.datetime(2031, 6, 3, 9), 1),
+        ("CODE2", None, dt.datetime(2031, 6, 2, 9), None),
+        ("CODE3", dt.datetime(2031, 6, 2, 8), None, None)]
