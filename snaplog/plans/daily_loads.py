@@ -248,6 +248,11 @@ def stored_log(spark: SparkSession, root: str, spec: LogSpec) -> DataFrame:
     return rows.select(*spec.columns).withColumnsRenamed(WAREHOUSE_RENAMES.get(spec.table, {}))
 
 
+def stored_keys(spark: SparkSession, root: str) -> DataFrame:
+    """``(group, key, id)``: the id of each natural key, grouped by the feed's column."""
+    return read_parts(spark, root, newest_version(spark, root).of("keys"), KEYS)
+
+
 def stored_logs(spark: SparkSession, root: str) -> DataFrame:
     """All change logs of the warehouse in one table."""
     return stack_logs({spec.table: stored_log(spark, root, spec) for spec in LOGS})
