@@ -21,7 +21,9 @@ from pyspark.sql.types import ArrayType, StringType
 
 from snaplog.sources.tables import read_table
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Word characters without digits and other numerals, such as one half or a circled one.
+NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 WORD_START = "▁"
 
 #: Longer runs of letters are cut into words of this many letters.

@@ -173,4 +173,5 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     known = "filter(found, s -> s.kind != 'random')"
     counts = [F.expr(f"cast(size(filter(found, s -> s.kind = '{kind}')) as bigint)").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined("found").alias("spans"))
+    *listed, random = counts
+    return found.select("doc_id", *listed, F.sha2(joined(known), 256).alias("base_sha256"), joined("found").alias("spans"), random)

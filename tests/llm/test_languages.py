@@ -30,13 +30,17 @@ def test_long_words_are_cut():
     assert text_words("X" * 50 + " 12 Été") == ["x" * 24, "x" * 24, "xx", "été"]
 
 
+def test_numerals_are_no_letters():
+    assert text_words("½ ² ① Ⅷ x² 一") == ["x", "一"]
+
+
 def test_two_languages(spark):
     north, south = (["".join(p) for p in product(a, "eo", b)] for a, b in (("kst", "rn"), ("lmp", "vz")))
     rows = [(i, " ".join((north if i % 2 else south)[j % 12] for j in range(i, i + 20)), "no" if i % 2 else "so") for i in range(60)]
     rows += [(60, "text without a language", None), (61, None, "no"), (1, rows[1][1], "no"), (None, "kern", "no")]
     model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert model.languages == ["no", "so"]
-    asked = spark.createDataFrame([("ter ker SOR " * 3000,), ("lez poz",), (None,), ("",), ("12 %$ ٣",)], "text string")
+    asked = spark.createDataFrame([("ter ker SOR " * 3000,), ("lez poz",), (None,), ("",), ("12 %$ ٣ ½",)], "text string")
     found = [tuple(r.f) for r in asked.select(identify("text", model).alias("f")).collect()]
     assert [f[0] for f in found] == ["no", "so", "und", "und", "und"]
     assert all(0.5 < f[1] <= 1 for f in found[:2]) and [f[1] for f in found[2:]] == [0, 0, 0]

@@ -80,7 +80,9 @@ def test_redaction_keeps_all_else(spark):
 
 
 def test_corpus_digest(spark, sf0001):
-    for row in secret_scan(spark, sf0001).collect():
+    found = secret_scan(spark, sf0001)
+    assert found.columns == ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_random"]
+    for row in found.collect():
         known = ",".join(s for s in row.spans.split(",") if s and not s.startswith("random"))
         assert row.base_sha256 == hashlib.sha256(known.encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len([s for s in known.split(",") if s])
