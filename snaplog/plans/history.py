@@ -290,7 +290,7 @@ def append_day(store_dir: str, spark: SparkSession, daily: DataFrame, day: dt.da
     state_dir, log_dir = f"{store_dir}/state", f"{store_dir}/log"
     folded = spark.read.schema(f"{STORED_LOG}, as_of date").parquet(state_dir)
     # One value per folded state.
-    since = max((r[0] for r in folded.select("as_of").distinct().collect() if r[0] < day), default=None)
+    since = max((r[0] for r in folded.select("as_of").distinct().collect() if r[0] < day), default=dt.date.min)
     recent = spark.read.schema(f"{STORED_LOG}, day date").parquet(log_dir)
     recent = recent.where((F.col("day") > F.lit(since)) & (F.col("day") < F.lit(day)))
     state = latest_state(folded.where(F.col("as_of") == F.lit(since)).drop("as_of").unionByName(recent.drop("day")), ["playlist_id"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from snaplog.operators.quality import union_all
 from snaplog.plans import model
+from snaplog.plans.normalized import normalize_albums
 from snaplog.plans.publish import assert_integrity, warehouse_tables
 from snaplog.schemas import FEED_COLUMNS, LOG_TABLES, SOURCE_SPOTIFY, SOURCE_YOUTUBE, TABLE_ORDER
 from snaplog.session import materialize, work_dir
@@ -63,9 +64,9 @@ def ingest_feed_files(spark: SparkSession, feed_dir: str, out_dir: str | None =
     return stack_logs(publish(spark, feed, f"{out_dir}/warehouse", "files"))
 
 
-def crawled_rows(crawls: DataFrame) -> DataFrame:
-    """Playlist crawls with nested tracks as feed rows, one per track."""
-    rows = crawls.where("entity_type = 'PLAYLIST'").withColumn("track", F.explode("tracks")).where("track is not null")
+def crawled_rows(crawls: DataFrame, entity_type: str = "PLAYLIST") -> DataFrame:
+    """Crawls of playlists or albums with nested tracks as feed rows, one per track."""
+    rows = crawls.where(F.col("entity_type") == entity_type).withColumn("track", F.explode("tracks")).where("track is not null")
     return rows.select(
         F.col("entity_id").alias("playlist_id"), F.col("name").alias("playlist_name"), F.col("cover_url").alias("artwork_url"),
         F.col("owner_id").alias("channel_id"), F.col("play_count").alias("views"), F.col("track_count").alias("num_videos"),
@@ -107,3 +108,13 @@ def ingest_two_sources(spark: SparkSession, tables_dir: str, out_dir: str | None
         SOURCE_SPOTIFY: crawled_rows(read_table(spark, tables_dir, "spotify_crawls")),
     }
     return ingest_sources(spark, feeds, out_dir or work_dir(spark, "two-sources"))
+
+
+def album_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalise the second source's album crawls into album dimensions and change logs; row counts by table.
+
+    Albums are an entity type of their own beside playlists, with the same change rules.
+    """
+    rows = crawled_rows(read_table(spark, tables_dir, "spotify_crawls"), "ALBUM")
+    albums = rows.withColumnsRenamed({"playlist_id": "album_id", "playlist_name": "album_name", "num_videos": "num_tracks"})
+    return normalize_albums(albums, SOURCE_SPOTIFY)
