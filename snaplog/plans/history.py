@@ -290,13 +290,14 @@ def append_day(store_dir: str, spark: SparkSession, daily: DataFrame, day: dt.da
     state_dir, log_dir = f"{store_dir}/state", f"{store_dir}/log"
     folded = spark.read.schema(f"{STORED_LOG}, as_of date").parquet(state_dir)
     # One value per folded state.
-    since = max((r[0] for r in folded.select("as_of").distinct().collect() if r[0] < day), default=dt.date.min)
-    recent = spark.read.schema(f"{STORED_LOG}, day date").parquet(log_dir)
-    recent = recent.where((F.col("day") > F.lit(since)) & (F.col("day") < F.lit(day)))
+    since = max((r[0] for r in folded.select("as_of").distinct().collect() if r[0] < day), default=None)
+    recent = spark.read.schema(f"{STORED_LOG}, day date").parquet(log_dir).where(F.col("day") < F.lit(day))
+    if since:
+        recent = recent.where(F.col("day") > F.lit(since))
     state = latest_state(folded.where(F.col("as_of") == F.lit(since)).drop("as_of").unionByName(recent.drop("day")), ["playlist_id"])
     batch = daily.where(F.col("day") == F.lit(day)).select("playlist_id", "ingest_timestamp", "plays")
     delta = materialize(diff_against_state(batch, state, ["playlist_id"], ["plays"]))
-    if (day - since).days >= FOLD_DAYS:
+    if since is None or (day - since).days >= FOLD_DAYS:
         after = latest_state(state.unionByName(delta), ["playlist_id"])
         _write_partition(after.withColumn("as_of", F.lit(day)), state_dir, "as_of")
     _write_partition(delta.withColumn("day", F.to_date("ingest_timestamp")), log_dir, "day")
