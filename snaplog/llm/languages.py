@@ -21,9 +21,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from snaplog.sources.tables import read_table
 
-# Word characters without digits and other numerals, such as one half or a circled one.
-NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
-LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+LETTERS = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
 
 #: Longer runs of letters are cut into words of this many letters.
@@ -45,6 +43,9 @@ UNDETERMINED = "und"
 def text_words(text: str | None) -> list[str]:
     """Lower-cased runs of letters, long ones cut."""
     words = LETTERS.findall((text or "").lower())
+    if not all(map(str.isalpha, words)):
+        # Numerals such as one half or a circled one are word characters, but no letters.
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
     if any(len(w) > MAX_WORD for w in words):
         words = [w[i : i + MAX_WORD] for w in words for i in range(0, len(w), MAX_WORD)]
     return words
