@@ -29,6 +29,13 @@ def test_typed_rows(spark, scratch, lines):
     assert (morning.views, morning.position, morning.playlist_name, morning.video_id) == (None, None, None, "vid-dew")
 
 
+def test_arrays_read_by_range(spark, scratch):
+    path = write(f"{scratch}/feed.json", json.dumps(RECORDS, indent=2))
+    assert sorted(map(repr, read_feed_json(spark, path, by_range=True).collect())) == sorted(map(repr, read_feed_json(spark, path, multiline=True).collect()))
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_feed_json(spark, write(f"{scratch}/cut.json", json.dumps(RECORDS)[:-9]), by_range=True).collect()
+
+
 def test_values_without_a_type_are_reported(spark, scratch):
     found = unreadable_values(spark, write(f"{scratch}/feed.json", json.dumps(RECORDS)), multiline=True)
     assert {(r.field, r.value, r.records) for r in found.collect()} == {("views", "many", 1), ("position", "1.5", 1)}
