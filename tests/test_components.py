@@ -1,6 +1,7 @@
 """Connected components equal a union-find over the same edges."""
 
 import random
+import re
 
 from snaplog.operators.components import connected_components
 
@@ -29,3 +30,13 @@ def test_components_match_union_find(spark):
     got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
                                spark.createDataFrame(edges, "src string, dst string"))
     assert {r.node: r.label for r in got.collect()} == want
+
+
+def test_size_estimate_does_not_grow_with_the_rounds(spark, capsys):
+    """Each round joins the labels of the last one; the product of all their sizes must not build up."""
+    nodes = [f"n{(i * 7919) % 1000:03d}" for i in range(300)]
+    found = connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
+                                 spark.createDataFrame(list(zip(nodes, nodes[1:])), "src string, dst string"))
+    found.explain("cost")
+    units = re.findall(r"sizeInBytes=[0-9.]+ (\w+)", capsys.readouterr().out)
+    assert units and set(units) <= {"B", "KiB"}
