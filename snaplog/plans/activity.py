@@ -212,9 +212,16 @@ def profile_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed rows identical in all 14 columns (NULL equal to NULL) that occur more than once."""
-    feed = read_snapshots(spark, tables_dir)
-    return feed.groupBy(*SNAPSHOT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    """Feed rows identical in all 14 columns (NULL equal to NULL) that occur more than once.
+
+    Hashes of the rows are counted first, so that no task holds all the texts it reads; only rows whose
+    hash repeats are then compared in full.
+    """
+    feed = read_snapshots(spark, tables_dir).withColumn("_hash", F.xxhash64(*SNAPSHOT_COLUMNS))
+    repeated = feed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    rows = feed.join(repeated, "_hash", "left_semi")
+    counted = rows.groupBy("_hash", *SNAPSHOT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.where(F.col("copies") > 1).drop("_hash")
 
 
 def quarantine_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
