@@ -42,6 +42,9 @@ STORED_IDS = {"playlists": "known_playlists", "users": "known_users", "media_ite
 FOLD_PARTS = 8
 OPEN_DAYS = 7
 
+#: Calendar day on which a feed row was received.
+ARRIVAL = "_arrival"
+
 KEYS = "group string, key string, id bigint"
 
 
@@ -160,7 +163,8 @@ def _for_each_log(write: Callable[[LogSpec], object]) -> list:
 def _load_log(load: Load, spec: LogSpec, rows: DataFrame, ids: Mapping[str, KeyedIds]) -> str | None:
     """Write a load's daily states and log corrections; names the folded states if they no longer hold."""
     kinds, daily, last = _state_columns(spec), f"daily_{spec.table}", f"last_{spec.table}"
-    new = load.write(latest_per_period(rows, spec.keys, spec.tracked), daily, PERIOD)
+    # In order of days, so that later loads can skip most of a part.
+    new = load.write(latest_per_period(rows, spec.keys, spec.tracked).sortWithinPartitions(PERIOD), daily, PERIOD)
     if new is None:
         return None
     known, folded = load.before.of(daily), load.before.of(last)
@@ -204,10 +208,14 @@ def withdraw(spark: SparkSession, root: str, load_id: str) -> Version:
 
 
 def _commit(load: Load, after: Version) -> Version:
-    """Commit a load, with logs folded that have many parts."""
+    """Commit a load, with logs folded that have many parts.
+
+    A log's first load, often years of days, is folded at once: those after it need only its last states.
+    """
     parts = after.parts
     for spec in LOGS:
-        if len(after.of(spec.table)) >= FOLD_PARTS:
+        logged = len(after.of(spec.table))
+        if logged >= FOLD_PARTS or logged == 1 and not after.of(f"last_{spec.table}"):
             parts = _fold(load, spec, Version(after.number, after.loads, parts)).parts
     return commit(load.spark, load.root, load.load_id, load.before, after.loads, parts)
 
@@ -215,10 +223,11 @@ def _commit(load: Load, after: Version) -> Version:
 def _fold(load: Load, spec: LogSpec, version: Version) -> Version:
     """Merge a log's parts into one, and keep each key's last state of the days that are closed."""
     daily, last, kinds = f"daily_{spec.table}", f"last_{spec.table}", _state_columns(spec)
-    parts = [*version.without([spec.table, last])]
-    merged = load.write(_log_rows(load.spark, load.root, version, spec), f"folded_{spec.table}")
-    if merged:
-        parts.append(replace(merged, table=spec.table))
+    parts, logged = [*version.without([spec.table, last])], version.of(spec.table)
+    if len(logged) > 1:
+        merged = load.write(_log_rows(load.spark, load.root, version, spec), f"folded_{spec.table}")
+        logged = [replace(merged, table=spec.table)] if merged else []
+    parts.extend(logged)
     ends = [part.last_day for part in version.of(daily)]
     if ends:
         until = max(ends) - dt.timedelta(days=OPEN_DAYS)
@@ -260,19 +269,25 @@ def stored_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def load_by_arrival(spark: SparkSession, tables_dir: str, root: str, first_until: str) -> None:
     """Load the stored feed: first all rows received before a date, then each later day's."""
-    feed, border = read_snapshots(spark, tables_dir), dt.date.fromisoformat(first_until)
+    border = dt.date.fromisoformat(first_until)
+    feed = by_arrival(read_snapshots(spark, tables_dir), border)
     start_warehouse(spark, root, {table: read_table(spark, tables_dir, stored) for table, stored in STORED_IDS.items()})
-    load_feed(spark, root, f"before-{border}", feed.where(F.col("received_at") < F.lit(border).cast("timestamp_ntz")))
+    load_feed(spark, root, f"before-{border}", feed.where(F.col(ARRIVAL) < F.lit(border)).drop(ARRIVAL))
     # One value per calendar day.
-    received = feed.select(F.to_date("received_at").alias("day")).where(F.col("day") >= F.lit(border)).distinct()
-    for day in sorted(row.day for row in received.collect()):
-        load_feed(spark, root, str(day), received_on(feed, day))
+    received = feed.select(ARRIVAL).where(F.col(ARRIVAL) >= F.lit(border)).distinct()
+    for day in sorted(row[0] for row in received.collect()):
+        load_feed(spark, root, str(day), feed.where(F.col(ARRIVAL) == F.lit(day)).drop(ARRIVAL))
 
 
-def received_on(feed: DataFrame, day: dt.date) -> DataFrame:
-    """The rows that arrived on a calendar day; the range reaches the Parquet scan."""
-    start, end = (F.lit(d).cast("timestamp_ntz") for d in (day, day + dt.timedelta(days=1)))
-    return feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+def by_arrival(feed: DataFrame, border: dt.date) -> DataFrame:
+    """The feed with its day of arrival, stored in a folder for each day so that a load reads only its own rows.
+
+    All days before ``border`` share the folder of the day before it.  Rows that tell no arrival are left out.
+    """
+    day = F.greatest(F.to_date("received_at"), F.lit(border - dt.timedelta(days=1)))
+    path = work_dir(feed.sparkSession, "arrivals")
+    feed.where(F.col("received_at").isNotNull()).withColumn(ARRIVAL, day).write.partitionBy(ARRIVAL).parquet(path)
+    return feed.sparkSession.read.schema(f"{_columns(feed.schema)}, {ARRIVAL} date").parquet(path)
 
 
 def daily_warehouse_loads(spark: SparkSession, tables_dir: str, first_until: str = "2025-03-31", root: str | None = None) -> DataFrame:

@@ -120,3 +120,15 @@ def test_stored_feed_day_by_day(spark, odd, scratch):
     assert set(STORED_IDS) == {spec.table for spec in DIMENSIONS}
     arrived = spark.read.parquet(f"{odd}/snapshots.parquet").where(F.col("received_at") >= F.lit(border).cast("timestamp_ntz"))
     assert commits(spark, scratch).count() == 2 + arrived.select(F.to_date("received_at")).distinct().count()
+
+
+def test_loads_read_only_their_own_rows_and_the_last_states(spark, scratch):
+    rows = feed(spark, [dict(timestp=f"2031-05-{d:02d} 08:00:00", views=d) for d in range(1, 21)])
+    arrived = rows.withColumn("received_at", F.col("timestp").cast("timestamp_ntz"))
+    stored = daily_loads.by_arrival(arrived, dt.date(2031, 5, 18)).withColumn("file", F.input_file_name())
+    folders = {(r.file.split("/")[-2].split("=")[1], r.received_at.day) for r in stored.collect()}
+    assert folders == {("2031-05-17", d) for d in range(1, 18)} | {(f"2031-05-{d}", d) for d in (18, 19, 20)}
+    start_warehouse(spark, scratch, stored_ids(spark))
+    folded = load_feed(spark, scratch, "first", rows).of("last_playlist_plays_log")
+    assert [part.last_day for part in folded] == [dt.date(2031, 5, 13)]
+    assert spark.read.parquet(f"{scratch}/{folded[0].folder}").count() == 1
