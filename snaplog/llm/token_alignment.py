@@ -31,8 +31,8 @@ from snaplog.llm.words import WordBlock, text_bytes
 from snaplog.session import materialize
 from snaplog.sources.tables import read_table
 
-#: Text that is aligned in one task at a time, about.
-BLOCK_BYTES = 4 << 20
+#: Text that is aligned in one task at a time, about.  Larger blocks repeat more of their pieces.
+BLOCK_BYTES = 8 << 20
 
 #: Shares of the pairs, by the first tokenizer's id.
 SHARES = 16
@@ -139,14 +139,14 @@ class Aligner:
             first = self.first.encode(f" {text}", add_special_tokens=False).ids
         return np.asarray(first, np.int64), np.array(self.second.encode(text), np.int64)
 
-    def _align(self, pieces: list[str], with_groups: bool) -> tuple[list[str], np.ndarray, np.ndarray]:
+    def _align(self, pieces: list[bytes], with_groups: bool) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Groups, sizes and links of pieces that may be read as one text.
 
         A piece that a tokenizer changes has none; it is found by halving.
         """
-        text = " ".join(pieces)
-        ids = self._tokens(text)
-        whole = f" {text}".encode()
+        text = b" ".join(pieces)
+        ids = self._tokens(text.decode())
+        whole = b" " + text
         if any(b"".join([own[i] for i in x.tolist()]) != whole for own, x in zip(self.token_bytes, ids)):
             if len(pieces) == 1:
                 return [""], np.zeros((1, 4), np.int64), np.zeros(0, np.int64)
@@ -157,7 +157,7 @@ class Aligner:
         # Between two neighbouring ends of either side lies one link.
         link_ends, group_ends = np.union1d(*token_ends), np.intersect1d(*token_ends, assume_unique=True)
         links = [x[np.searchsorted(ends, link_ends)] for x, ends in zip(ids, token_ends)]
-        piece_ends = np.cumsum([len(piece.encode()) + 1 for piece in pieces])
+        piece_ends = np.cumsum([len(piece) + 1 for piece in pieces])
         counts = [np.diff(np.searchsorted(ends, piece_ends, "right"), prepend=0) for ends in (*token_ends, group_ends, link_ends)]
         groups = self._write(ids, token_ends, group_ends, piece_ends) if with_groups else []
         return groups, np.stack(counts, axis=1), links[0] * PAIR_BASE + links[1]
@@ -181,7 +181,8 @@ class Aligner:
         data, runs = block.data.tobytes(), [*range(alone.sum()), *range(alone.sum(), len(order), PIECES_AT_ONCE), len(order)]
         found = [([], np.zeros((0, 4), np.int64), np.zeros(0, np.int64))]
         for a, b in zip(runs[:-1], runs[1:]):
-            found.append(self._align([data[starts[i] : ends[i]].decode() for i in order[a:b]], with_groups))
+            spans = zip(starts[order[a:b]].tolist(), ends[order[a:b]].tolist())
+            found.append(self._align([data[start:end] for start, end in spans], with_groups))
         groups, sizes, links = zip(*found)
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
