@@ -25,8 +25,8 @@ from snaplog.sources.tables import read_table
 MAX_LENGTH = 4096
 END_ID = 2
 
-#: Words whose ids a worker remembers, and words given to the tokenizer in one call.
-REMEMBERED_WORDS = 1_500_000
+#: Words whose ids a worker remembers, about, and words given to the tokenizer in one call.
+REMEMBERED_WORDS = 500_000
 WORDS_PER_CALL = 500
 
 #: Documents whose pieces are held at once.
@@ -37,7 +37,8 @@ class WordTokenizer:
     """Token ids of words, for tokenizers that drop white space and part words from punctuation.
 
     Such a tokenizer gives a text the ids of its words and marks one after another, so each distinct
-    one is encoded once and remembered by its 64-bit hash.
+    one is encoded once and remembered by its 64-bit hash.  When these are many, those that no later
+    text had are forgotten: most words of a large corpus are rare.
     """
 
     def __init__(self, path: str):
@@ -46,16 +47,14 @@ class WordTokenizer:
         self.special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
         self.separator, self.separator_id = next(iter(self.special.items()))
         self.fold_case = self._ids("A") == self._ids("a")
-        self._forget()
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.at = np.zeros(0, np.int64)
         self.count = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
+        self.met_again = np.zeros(0, bool)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of some words, and how many each has; a special token between words tells them apart."""
@@ -75,6 +74,23 @@ class WordTokenizer:
         self.known = np.insert(self.known, at, hashes)
         self.at = np.insert(self.at, at, starts)
         self.count = np.insert(self.count, at, counts)
+        self.met_again = np.insert(self.met_again, at, False)
+
+    def _forget_rare(self) -> None:
+        """Keep the words met again since they were learned or last kept."""
+        keep = self.met_again
+        self.known, self.at, self.count = self.known[keep], self.at[keep], self.count[keep]
+        starts = np.cumsum(self.count) - self.count
+        self.ids = self.ids[np.repeat(self.at - starts, self.count) + np.arange(self.count.sum())]
+        self.at, self.met_again = starts, np.zeros(len(starts), bool)
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where words belong among the known ones, and which are missing there."""
+        at = np.searchsorted(self.known, hashes)
+        missing = np.ones(len(hashes), bool)
+        inside = at < len(self.known)
+        missing[inside] = self.known[at[inside]] != hashes[inside]
+        return at, missing
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all rows, one after another, and the n + 1 offsets of the rows."""
@@ -91,14 +107,12 @@ class WordTokenizer:
         ids, row_counts = [], []
         for block in word_blocks(column, split_marks=True):
             hashes, first, word = np.unique(block.hashes(self.fold_case), return_index=True, return_inverse=True)
-            at = np.searchsorted(self.known, hashes)
-            missing = np.ones(len(hashes), bool)
-            inside = at < len(self.known)
-            missing[inside] = self.known[at[inside]] != hashes[inside]
+            at, missing = self._find(hashes)
+            self.met_again[at[~missing]] = True
             if missing.any():
                 if len(self.known) > REMEMBERED_WORDS:
-                    self._forget()
-                    at[:], missing[:] = 0, True
+                    self._forget_rare()
+                    at, missing = self._find(hashes)
                 data = block.data.tobytes()
                 spans = zip(block.starts[first[missing]], block.ends[first[missing]])
                 self._learn(at[missing], hashes[missing], [data[a:b].decode("utf-8") for a, b in spans])
@@ -159,6 +173,8 @@ def pack_documents(
                         start += length
                 made = [pa.array(x, kind) for x, kind in zip(found[1:], (pa.int64(), pa.int64(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays([part["id"].take(pa.array(found[0], pa.int32())), *made], ["id", "start", "doc_tokens", "ids"])
+            # Arrow would keep the memory of earlier batches, in every worker of an executor.
+            pa.default_memory_pool().release_unused()
 
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {named.schema['id'].dataType.simpleString()}, start bigint, doc_tokens bigint, ids binary"

@@ -3,10 +3,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from snaplog.llm.packing import binary_pieces, pack_documents, packed_documents
+from snaplog.llm import packing
+from snaplog.llm.packing import WordTokenizer, binary_pieces, pack_documents, packed_documents
 
 ROWS = [
     (1, "Plain words, and 'quoted' ones: it's fine.", "kept out"),
@@ -47,6 +49,25 @@ def test_pieces_hold_every_token_once(spark):
         assert p.length == len(p.ids) // 4 <= 4096 and p.length & (p.length - 1) == 0 and p.offset == 0
 
 
+def test_rare_words_are_forgotten_and_common_ones_kept(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 100)
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    learned, learn = [], tokenizer._learn
+
+    def noted(at, hashes, words):
+        learned.extend(words)
+        learn(at, hashes, words)
+
+    monkeypatch.setattr(tokenizer, "_learn", noted)
+    for i in range(40):
+        texts = [f"common words {' '.join(f'rare{i}x{k}' for k in range(30))}", "common again"]
+        ids, rows = tokenizer.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(rows[:-1], rows[1:])] == [reference_ids(t)[:-1] for t in texts]
+        assert len(tokenizer.known) <= 100 + 33
+    assert learned.count("common") == learned.count("again") == 1
+    assert learned.count("rare0x0") == 1
+
+
 def test_no_documents(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
