@@ -2,19 +2,20 @@
 
 Links are found without comparing all pairs of names:
 
-* equal canonical form -> every name points at a shared canon node;
+* equal canonical form -> every name is linked to the least name of that form;
 * one substitution      -> names of equal length that agree after deleting the
-  same position point at a shared node for (position, remainder);
+  same position are linked to the least of them;
 * one insertion/deletion -> a name whose one-character deletion is itself a
   name is linked to it directly (an equi-join of deletions with names).
 
-Clusters are the connected components of these links.  Only names of at
-least ``min_edit_length`` code points take part in the edit links.
+Clusters are the connected components of these links.  Only names are nodes: most
+deletions belong to one name alone, and there are as many as a name has characters.
+Only names of at least ``min_edit_length`` code points take part in the edit links.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplog.functions.text import canonical_name
@@ -36,15 +37,14 @@ def deletions(names: DataFrame, min_length: int) -> DataFrame:
 
 
 def name_links(names: DataFrame, min_edit_length: int = 8) -> DataFrame:
-    """Edges ``(src, dst)`` between name nodes (``n:``) and shared link nodes."""
-    node = F.concat(F.lit("n:"), F.col("name"))
-    canon = names.select(node.alias("src"), F.concat(F.lit("c:"), canonical_name("name")).alias("dst"))
+    """Edges ``(src, dst)`` between names; a name that is like no other has none."""
     dels = deletions(names, min_edit_length)
-    substitution = dels.select(node.alias("src"), F.concat_ws(":", F.lit("s"), F.col("pos").cast("string"),
-                                                                F.col("rest")).alias("dst"))
+    canon = names.select("name", F.lit(None).cast("int").alias("pos"), canonical_name("name").alias("rest"))
+    alike = Window.partitionBy("pos", "rest")
+    grouped = canon.unionByName(dels).select(F.col("name").alias("src"), F.min("name").over(alike).alias("dst")).where("src != dst")
     shorter = names.where(F.length("name") >= min_edit_length).select(F.col("name").alias("rest"))
-    indel = dels.join(shorter, "rest").select(node.alias("src"), F.concat(F.lit("n:"), F.col("rest")).alias("dst"))
-    return canon.unionByName(substitution).unionByName(indel)
+    indel = dels.join(shorter, "rest").select(F.col("name").alias("src"), F.col("rest").alias("dst"))
+    return grouped.unionByName(indel)
 
 
 def cluster_names(names: DataFrame, min_edit_length: int = 8) -> DataFrame:
@@ -52,13 +52,9 @@ def cluster_names(names: DataFrame, min_edit_length: int = 8) -> DataFrame:
 
     ``cluster`` is the least canonical form among the component's names.
     """
-    names = names.select("name").where(F.col("name").isNotNull()).distinct()
-    edges = name_links(names, min_edit_length)
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
-    labels = connected_components(nodes, edges)
-    named = labels.where(F.col("node").startswith("n:")).select(
-        F.expr("substring(node, 3)").alias("artist_name"), "label")
-    named = named.withColumn("_canon", canonical_name("artist_name"))
+    names = store(names.select("name").where(F.col("name").isNotNull()).distinct())
+    labels = connected_components(names.select(F.col("name").alias("node")), name_links(names, min_edit_length))
+    named = labels.select(F.col("node").alias("artist_name"), "label", canonical_name("node").alias("_canon"))
     per = named.groupBy("label").agg(F.min("_canon").alias("cluster"), F.count(F.lit(1)).alias("cluster_size"))
     return named.join(per, "label").select("artist_name", "cluster", "cluster_size")
 

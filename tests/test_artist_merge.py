@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from snaplog.plans.artists import merge_artist_spellings
+from snaplog.plans.artists import merge_artist_spellings, name_links
 from snaplog.sources.warehouse import commits, read_warehouse_table
 from tests.feeds import feed
 
@@ -21,3 +21,11 @@ def test_spellings_share_the_least_id(spark, scratch):
     assert artists == {(9, "Marla Quist"), (50, "Never seen"), (54, "Someone else")}
     spellings = dict(map(tuple, read_warehouse_table(spark, f"{scratch}/merged", "artist_spellings").collect()))
     assert spellings == {"Marla Quist": 9, "MARLA QUIST": 9, "marla  quist": 9, "Marla Quyst": 9, "Never seen": 50, "never seen ": 50, "Someone else": 54}
+
+
+def test_only_alike_names_are_linked(spark):
+    """The search for groups must not carry along what only one name has."""
+    names = ["Marla Quist", "marla quist", "Marla Quyst", "Marla Quists", "Someone else", "Nobody at all"]
+    links = name_links(spark.createDataFrame([(name,) for name in names], "name string")).collect()
+    assert {name for link in links for name in link} == set(names[:4])
+    assert len(links) <= 6
