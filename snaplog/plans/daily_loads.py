@@ -129,10 +129,13 @@ def _lookups(load: Load) -> dict[str, KeyedIds]:
     }
 
 
-def _write_corrections(load: Load, spec: LogSpec, changed: DataFrame, states: DataFrame, ids: Mapping[str, KeyedIds]) -> None:
-    """Write a log's part for the keys in ``changed``, from their flagged daily states."""
-    keys = changed.select(*spec.keys).distinct()
-    corrections = log_corrections(states.join(keys, list(spec.keys), "left_semi"), spec.keys, spec.tracked)
+def _write_corrections(load: Load, spec: LogSpec, changed: DataFrame, others: DataFrame | None, ids: Mapping[str, KeyedIds]) -> None:
+    """Write a log's part for the keys in ``changed``, from these flagged daily states and the ``others`` of their keys."""
+    states = changed
+    if others is not None:
+        keys = changed.select(*spec.keys).distinct()
+        states = others.join(keys, list(spec.keys), "left_semi").unionByName(changed)
+    corrections = log_corrections(states, spec.keys, spec.tracked)
     rows = model.resolve(corrections, {c: ids[c] for c in (*spec.keys, *spec.tracked) if c in REFERENCES})
     rows = rows.withColumnRenamed("t", "ingest_timestamp").withColumn("version", F.lit(load.before.number + 1).cast("bigint"))
     load.write(rows, spec.table)
@@ -175,9 +178,10 @@ def _load_log(load: Load, spec: LogSpec, rows: DataFrame, ids: Mapping[str, Keye
         earlier = load.read(folded, kinds).unionByName(still_open)
     else:
         earlier = load.read(known, kinds)
-    added = load.read([new], kinds)
-    states = earlier.withColumn("before", F.lit(True)).unionByName(added.withColumn("before", F.lit(False)))
-    _write_corrections(load, spec, added, states.withColumn("after", F.lit(True)), ids)
+    after = F.lit(True).alias("after")
+    added = load.read([new], kinds).select("*", F.lit(False).alias("before"), after)
+    # A first load has no earlier states to search for its keys.
+    _write_corrections(load, spec, added, earlier.select("*", F.lit(True).alias("before"), after) if known else None, ids)
     return last if reaches_back else None
 
 
@@ -196,10 +200,10 @@ def withdraw(spark: SparkSession, root: str, load_id: str) -> Version:
     def take_out(spec: LogSpec) -> list[Part]:
         kinds, states = _state_columns(spec), before.of(f"daily_{spec.table}")
         own = [part for part in states if part.load_id == load_id]
-        withdrawn = load.read(own, kinds)
+        counted = F.lit(True).alias("before")
+        withdrawn = load.read(own, kinds).select("*", counted, F.lit(False).alias("after"))
         others = load.read((part for part in states if part.load_id != load_id), kinds)
-        flagged = others.withColumn("after", F.lit(True)).unionByName(withdrawn.withColumn("after", F.lit(False)))
-        _write_corrections(load, spec, withdrawn, flagged.withColumn("before", F.lit(True)), ids)
+        _write_corrections(load, spec, withdrawn, others.select("*", counted, F.lit(True).alias("after")), ids)
         return [*own, *before.of(f"last_{spec.table}")]
 
     dropped = sum(_for_each_log(take_out), [])
@@ -270,12 +274,14 @@ def stored_logs(spark: SparkSession, root: str) -> DataFrame:
 def load_by_arrival(spark: SparkSession, tables_dir: str, root: str, first_until: str) -> None:
     """Load the stored feed: first all rows received before a date, then each later day's."""
     border = dt.date.fromisoformat(first_until)
-    feed = by_arrival(read_snapshots(spark, tables_dir), border)
+    received = read_snapshots(spark, tables_dir)
+    start = F.lit(border).cast("timestamp_ntz")
+    # Most rows belong to the first load, which reads them where they are.
+    feed = by_arrival(received.where(F.col("received_at") >= start), border)
     start_warehouse(spark, root, {table: read_table(spark, tables_dir, stored) for table, stored in STORED_IDS.items()})
-    load_feed(spark, root, f"before-{border}", feed.where(F.col(ARRIVAL) < F.lit(border)).drop(ARRIVAL))
+    load_feed(spark, root, f"before-{border}", received.where(F.col("received_at") < start))
     # One value per calendar day.
-    received = feed.select(ARRIVAL).where(F.col(ARRIVAL) >= F.lit(border)).distinct()
-    for day in sorted(row[0] for row in received.collect()):
+    for day in sorted(row[0] for row in feed.select(ARRIVAL).distinct().collect()):
         load_feed(spark, root, str(day), feed.where(F.col(ARRIVAL) == F.lit(day)).drop(ARRIVAL))
 
 

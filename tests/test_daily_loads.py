@@ -132,3 +132,16 @@ def test_loads_read_only_their_own_rows_and_the_last_states(spark, scratch):
     folded = load_feed(spark, scratch, "first", rows).of("last_playlist_plays_log")
     assert [part.last_day for part in folded] == [dt.date(2031, 5, 13)]
     assert spark.read.parquet(f"{scratch}/{folded[0].folder}").count() == 1
+
+
+def test_first_load_reads_the_feed_where_it_is(spark, scratch, monkeypatch):
+    """Most of a stored feed belongs to its first load; only later days are worth a copy by day."""
+    copied, by_arrival = [], daily_loads.by_arrival
+    monkeypatch.setattr(daily_loads, "by_arrival", lambda rows, border: copied.append(rows.count()) or by_arrival(rows, border))
+    rows = [dict(timestp=f"2031-05-0{d} 08:00:00", views=d, received_at=dt.datetime(2031, 5, d, 9)) for d in (1, 2, 3, 4)]
+    feed(spark, rows).write.parquet(f"{scratch}/snapshots.parquet")
+    for table, stored in stored_ids(spark).items():
+        stored.write.parquet(f"{scratch}/{STORED_IDS[table]}.parquet")
+    daily_loads.load_by_arrival(spark, scratch, f"{scratch}/warehouse", "2031-05-04")
+    assert copied == [1]
+    assert stored_log(spark, f"{scratch}/warehouse", LOGS[1]).count() == 4
