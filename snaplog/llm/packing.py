@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from snaplog.llm.memory import release_memory
 from snaplog.llm.words import word_blocks
 from snaplog.sources.tables import read_table
 
@@ -173,8 +174,10 @@ def pack_documents(
                         start += length
                 made = [pa.array(x, kind) for x, kind in zip(found[1:], (pa.int64(), pa.int64(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays([part["id"].take(pa.array(found[0], pa.int32())), *made], ["id", "start", "doc_tokens", "ids"])
-            # Arrow would keep the memory of earlier batches, in every worker of an executor.
-            pa.default_memory_pool().release_unused()
+                release_memory()
+            # The next batch is read before these names are set again.
+            batch = part = None
+            release_memory()
 
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {named.schema['id'].dataType.simpleString()}, start bigint, doc_tokens bigint, ids binary"

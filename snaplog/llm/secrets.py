@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaplog.llm.memory import release_memory
 from snaplog.sources.tables import read_table
 
 #: Forms with a minimum length: of the value after an assignment, of the whole string otherwise.
@@ -47,6 +49,9 @@ IDENTIFIER = re.compile(r"[_/=+-]*+(?:(?:(?<![A-Za-z0-9])[A-Za-z](?![A-Za-z0-9])
 IDENTIFIER_CHARS_PER_PART = 3.5
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
+#: Documents whose redacted texts are held as Python strings at once.
+DOCS_AT_ONCE = 500
+
 KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -147,19 +152,22 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
+    def redact(text: str | None, encoding: tiktoken.Encoding) -> str | None:
+        end, parts = 0, []
+        for a, _, b in secret_spans(text or "", encoding):
+            if a >= end:
+                parts += [text[end:a], mark]
+            end = max(end, b)
+        return "".join([*parts, text[end:]]) if parts else text
+
     @F.arrow_udf("string")
-    def redacted(texts: pa.Array) -> pa.Array:
+    def redacted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = load_encoding(path)
-        out = []
-        for value in texts:
-            text = value.as_py()
-            end, parts = 0, []
-            for a, _, b in secret_spans(text or "", encoding):
-                if a >= end:
-                    parts += [text[end:a], mark]
-                end = max(end, b)
-            out.append("".join([*parts, text[end:]]) if parts else text)
-        return pa.array(out, pa.string())
+        for texts in batches:
+            runs = (texts[i : i + DOCS_AT_ONCE] for i in range(0, max(len(texts), 1), DOCS_AT_ONCE))
+            yield pa.concat_arrays([pa.array([redact(t.as_py(), encoding) for t in run], pa.string()) for run in runs])
+            texts = runs = None
+            release_memory()
 
     return docs.withColumn(text_col, redacted(F.col(text_col)))
 
